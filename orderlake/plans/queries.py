@@ -12,7 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import analytics, cleaning, features, modeling, quality, sketches
+from orderlake.operators import (
+    analytics,
+    baskets,
+    cleaning,
+    features,
+    history,
+    modeling,
+    quality,
+    segments,
+    sequencing,
+    sketches,
+    snapshots,
+)
 from orderlake.plans import medallion
 from orderlake.plans.layers import Layers
 
@@ -319,3 +331,50 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return sketches.approx_top_products(Layers(spark, source_dir).fact)
+
+
+# Sequences and segments ---------------------------------------------------
+
+
+def order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sequencing.order_gaps(features.in_channel(Layers(spark, source_dir).grain))
+
+
+def customer_order_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sequencing.customer_order_history(Layers(spark, source_dir).grain)
+
+
+def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.rfm_scores(customer_features_unsaved(spark, source_dir))
+
+
+# History and baskets ------------------------------------------------------
+
+
+def dim_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer name versions, stored as silver ``dim_customer_history``."""
+    df = history.dim_customer_history(Layers(spark, source_dir).landed_customers)
+    return medallion.write_silver_table(spark, "dim_customer_history", df)
+
+
+def orders_with_customer_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return history.orders_with_customer_as_of(
+        layers.grain, history.dim_customer_history(layers.landed_customers)
+    )
+
+
+def category_pair_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.category_pair_affinity(Layers(spark, source_dir).fact)
+
+
+def frequent_category_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.frequent_category_sets(Layers(spark, source_dir).fact)
+
+
+def feature_snapshots_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-end feature snapshots, stored partitioned by snapshot date."""
+    df = snapshots.feature_snapshots(Layers(spark, source_dir).fact)
+    return medallion.write_table(
+        spark, medallion.GOLD, "feature_snapshots", df, partition_by=["snapshot_date"]
+    ).select(*snapshots.snapshot_columns())
