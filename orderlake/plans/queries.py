@@ -378,3 +378,11 @@ def feature_snapshots_monthly(spark: SparkSession, source_dir: str) -> DataFrame
     return medallion.write_table(
         spark, medallion.GOLD, "feature_snapshots", df, partition_by=["snapshot_date"]
     ).select(*snapshots.snapshot_columns())
+
+
+def customer_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.customer_kmeans_segments(customer_features_unsaved(spark, source_dir))
+
+
+def churn_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.churn_propensity(snapshots.feature_snapshots(Layers(spark, source_dir).fact))

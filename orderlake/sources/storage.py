@@ -93,3 +93,14 @@ class Warehouse:
             return True
         except Exception:
             return False
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used before iterative algorithms that scan their input many times, so
+    each pass reads stored rows instead of recomputing the plan, and lost
+    executors are recovered from the stored copy.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
