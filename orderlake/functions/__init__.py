@@ -5,7 +5,6 @@ from orderlake.functions.parsing import (
     parse_date,
     parse_double,
     parse_int,
-    strip_space,
 )
 from orderlake.functions.dates import in_trailing_window, month_start, window_start
 
@@ -16,6 +15,5 @@ __all__ = [
     "parse_date",
     "parse_double",
     "parse_int",
-    "strip_space",
     "window_start",
 ]

@@ -25,13 +25,13 @@ def _parse(kind: str, col: str) -> str:
     t = _trimmed(col)
     if kind == "date":
         return (
-            f"(CASE WHEN regexp_full_match({t}, '{DATE_SHAPE}') "
+            f"(CASE WHEN regexp_full_match({col}, '{DATE_SHAPE}') "
             f"THEN CAST(try_strptime(substr({t}, 1, 10), '%Y-%m-%d') AS DATE) END)"
         )
     if kind == "int":
-        return f"(CASE WHEN regexp_full_match({t}, '{INT_SHAPE}') THEN TRY_CAST({t} AS INTEGER) END)"
+        return f"(CASE WHEN regexp_full_match({col}, '{INT_SHAPE}') THEN TRY_CAST({t} AS INTEGER) END)"
     if kind == "double":
-        return f"(CASE WHEN regexp_full_match({t}, '{DOUBLE_SHAPE}') THEN TRY_CAST({t} AS DOUBLE) END)"
+        return f"(CASE WHEN regexp_full_match({col}, '{DOUBLE_SHAPE}') THEN TRY_CAST({t} AS DOUBLE) END)"
     raise ValueError(kind)
 
 
