@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.dates import in_trailing_window
 from orderlake.operators import (
     analytics,
     baskets,
@@ -391,3 +392,17 @@ def customer_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def churn_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
     return segments.churn_propensity(snapshots.feature_snapshots(Layers(spark, source_dir).fact))
+
+
+def channel_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Traditional-channel orders at order grain, all history."""
+    return features.in_channel(Layers(spark, source_dir).grain)
+
+
+def trailing_window_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Traditional-channel fact rows with a line inside the trailing window."""
+    fact = Layers(spark, source_dir).fact
+    ref = features.reference_date(fact)
+    return features.in_channel(fact).filter(
+        F.col("line_id").isNotNull() & in_trailing_window(F.col("order_date"), ref, 3)
+    )

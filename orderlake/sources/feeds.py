@@ -87,9 +87,13 @@ def read_feed_parquet(spark: SparkSession, source_dir: str, feed: Feed | str) ->
     return df.select(*feed.columns)
 
 
-def read_feed_csv(spark: SparkSession, source_dir: str, feed: Feed | str) -> DataFrame:
+def read_feed_csv(
+    spark: SparkSession, source_dir: str, feed: Feed | str, pattern: str | None = None
+) -> DataFrame:
     """Every export file of a feed under ``source_dir`` as one all-text table.
 
+    ``pattern`` overrides the feed's file name pattern (``orders_header*.csv``).
+
     The header row must name the feed's columns in order (a file with
     reordered columns fails instead of being misread). Empty fields become
     NULL; the text ``NULL`` stays text. When the files carry no ``feed_file``
@@ -97,7 +101,7 @@ def read_feed_csv(spark: SparkSession, source_dir: str, feed: Feed | str) -> Dat
     A pattern with no match fails.
     """
     feed = FEEDS[feed] if isinstance(feed, str) else feed
-    path = f"{source_dir.rstrip('/')}/{feed.pattern}"
+    path = f"{source_dir.rstrip('/')}/{pattern or feed.pattern}"
     reader = spark.read.option("header", True).option("enforceSchema", False).option("mode", "PERMISSIVE")
     probe = reader.option("inferSchema", False).csv(path)
     if "feed_file" in probe.columns:
