@@ -191,22 +191,22 @@ def strict_type_check(landed_headers: DataFrame, landed_lines: DataFrame) -> Dat
     """
 
     def bad_values(df: DataFrame, table: str, types: dict[str, str]) -> DataFrame:
-        pairs = F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.col(c).alias("raw_value"),
-                        typed(c, t).isNull().alias("bad"),
-                    )
-                    for c, t in types.items()
-                ]
-            )
-        ).alias("p")
+        checks = F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.col(c).alias("raw_value"),
+                    (F.col(c).isNotNull() & typed(c, t).isNull()).alias("bad"),
+                )
+                for c, t in types.items()
+            ]
+        )
+        # Only failing values are exploded, so the generator emits rows for
+        # the few bad values, not one per checked column and row.
+        pairs = F.explode(F.filter(checks, lambda x: x["bad"])).alias("p")
         return (
             df.select(pairs)
             .select("p.*")
-            .filter(F.col("raw_value").isNotNull() & F.col("bad"))
             .groupBy("column_name", "raw_value")
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(table).alias("table_name"), "column_name", "raw_value", "rows")

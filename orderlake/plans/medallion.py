@@ -45,11 +45,14 @@ def bronze_ingest(
 ) -> DataFrame:
     """Land the four feeds with one run instant; one row per table written.
 
-    A missing feed fails the run before anything is written.
+    A missing or empty feed fails the run before anything is written.
     """
     wh = warehouse or Warehouse.of(spark)
     at = ingested_at or run_instant()
     raws = {name: read_feed(spark, source_dir, name, fmt) for name in FEEDS}
+    for name, raw in raws.items():
+        if raw.isEmpty():
+            raise ValueError(f"feed {name} has no rows under {source_dir}")
     for name, raw in raws.items():
         wh.write(land(raw, at), BRONZE, name)
     return _table_counts(

@@ -18,11 +18,13 @@ WAREHOUSE_SETTING = "spark.orderlake.warehouse"
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
+    d = spark.conf.get("spark.checkpoint.dir", None)
+    if d:
+        return d
     try:
-        d = spark.sparkContext.getCheckpointDir()
+        return spark.sparkContext.getCheckpointDir()
     except Exception:
-        d = None
-    return d or spark.conf.get("spark.checkpoint.dir", None)
+        return None
 
 
 def warehouse_root(spark: SparkSession) -> str:

@@ -132,3 +132,9 @@ def test_reordered_columns_in_an_export_file_fail_the_read(spark, fresh_root):
 
     with pytest.raises(Exception):
         read_feed_csv(spark, str(folder), "customers").collect()
+
+
+def test_an_empty_feed_fails_the_ingest(spark, exports, fresh_root):
+    (Path(exports) / "products_20240610.csv").write_text("product_id,product_name\n")
+    with pytest.raises(ValueError):
+        medallion.bronze_ingest(spark, exports, fmt="csv")
