@@ -114,9 +114,16 @@ def dedupe(
 def dedupe_feed(
     landed: DataFrame, feed_name: str, cluster_by: Sequence[str] | None = None
 ) -> DataFrame:
-    """Survivor per key of a landed feed, comparing the original text."""
+    """Survivor per key of a landed feed, comparing the original text.
+
+    Lineage columns are left out of the tie-break: within the copies of a
+    key from one export file, ``source_file`` equals that file and
+    ``ingestion_timestamp`` is one run's instant, so they never decide.
+    """
     feed = FEEDS[feed_name]
-    content = [c for c in landed.columns if c not in feed.key and c != "feed_file"]
+    content = [
+        c for c in landed.columns if c not in feed.key and c != "feed_file" and c not in LINEAGE_COLUMNS
+    ]
     return dedupe(landed, feed.key, survivor_order(content), cluster_by)
 
 

@@ -375,12 +375,10 @@ def frequent_category_sets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feature_snapshots_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month-end feature snapshots, stored partitioned by snapshot date."""
-    # Range partitions keep each task's rows within a few snapshot dates, so
-    # the partitioned write makes about one file per task, not one per task
-    # and snapshot date.
-    df = snapshots.feature_snapshots(Layers(spark, source_dir).fact).repartitionByRange(
-        "snapshot_date", "customer_id"
-    )
+    # Rebalancing on the partition column groups each snapshot date into few
+    # tasks (split further when large), so the partitioned write makes few
+    # files per date without a sampling pass over the plan.
+    df = snapshots.feature_snapshots(Layers(spark, source_dir).fact).hint("rebalance", "snapshot_date")
     return medallion.write_table(
         spark, medallion.GOLD, "feature_snapshots", df, partition_by=["snapshot_date"]
     ).select(*snapshots.snapshot_columns())
