@@ -89,31 +89,21 @@ def survivor_order(content: Sequence[str], latest: str = "feed_file") -> list[Co
     return [F.col(latest).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in content]
 
 
-def dedupe(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[Column],
-    cluster_by: Sequence[str] | None = None,
-) -> DataFrame:
+def dedupe(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
     """One row per key (NULL keys form one group): the first row by ``order_by``.
 
     Planned as ``row_number() == 1``, which Spark runs with a partial
-    per-partition group limit before the shuffle, so a key with many copies
-    is cut down map-side. With ``cluster_by`` (a subset of the keys) the rows
-    are hash-partitioned on it instead, so that a following join or
-    aggregate on that subset reuses the shuffle.
+    per-partition group limit before the shuffle: a key re-sent many times
+    (even a third of a feed) leaves at most one row per map partition, so no
+    task receives the whole group.
     """
-    if cluster_by:
-        df = df.repartition(*cluster_by)
     w = Window.partitionBy(*keys).orderBy(*order_by)
     return df.withColumn("_survivor_rank", F.row_number().over(w)).filter(
         F.col("_survivor_rank") == 1
     ).drop("_survivor_rank")
 
 
-def dedupe_feed(
-    landed: DataFrame, feed_name: str, cluster_by: Sequence[str] | None = None
-) -> DataFrame:
+def dedupe_feed(landed: DataFrame, feed_name: str) -> DataFrame:
     """Survivor per key of a landed feed, comparing the original text.
 
     Lineage columns are left out of the tie-break: within the copies of a
@@ -124,7 +114,7 @@ def dedupe_feed(
     content = [
         c for c in landed.columns if c not in feed.key and c != "feed_file" and c not in LINEAGE_COLUMNS
     ]
-    return dedupe(landed, feed.key, survivor_order(content), cluster_by)
+    return dedupe(landed, feed.key, survivor_order(content))
 
 
 def dedup_order_headers(landed_headers: DataFrame) -> DataFrame:
@@ -137,14 +127,8 @@ def dedup_order_headers(landed_headers: DataFrame) -> DataFrame:
 
 
 def dedup_order_lines(landed_lines: DataFrame) -> DataFrame:
-    """One valid typed line per (order id, line id), the latest re-send winning.
-
-    Lines are clustered by ``order_id`` alone, the key of the order-line
-    fact join, so the join needs no second shuffle of the lines.
-    """
-    return cast_order_lines(
-        dedupe_feed(landed_lines.filter(line_is_valid()), "orders_detail", cluster_by=["order_id"])
-    )
+    """One valid typed line per (order id, line id), the latest re-send winning."""
+    return cast_order_lines(dedupe_feed(landed_lines.filter(line_is_valid()), "orders_detail"))
 
 
 def dim_customer(landed_customers: DataFrame) -> DataFrame:
