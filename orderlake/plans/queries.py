@@ -87,26 +87,32 @@ def quarantine_invalid_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cast_order_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed order headers with typed date, promo flag and amounts; unparsable values are NULL."""
     return cleaning.cast_order_headers(Layers(spark, source_dir).landed_headers)
 
 
 def cast_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed order lines with typed quantities, prices and amounts; line lineage dropped."""
     return cleaning.cast_order_lines(Layers(spark, source_dir).landed_lines)
 
 
 def valid_order_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed headers with a positive net amount, repeats kept."""
     return cleaning.valid_order_headers(cast_order_headers(spark, source_dir))
 
 
 def valid_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed lines with a positive quantity, repeats kept."""
     return cleaning.valid_order_lines(cast_order_lines(spark, source_dir))
 
 
 def dedup_order_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One valid header per order id, the latest re-send winning."""
     return Layers(spark, source_dir).headers
 
 
 def dedup_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One valid line per (order id, line id), the latest re-send winning."""
     return Layers(spark, source_dir).lines
 
 
@@ -131,28 +137,34 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_grain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact collapsed to one row per order, with its total counted once."""
     return Layers(spark, source_dir).grain
 
 
 def order_date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last order date of the fact."""
     return modeling.order_date_bounds(Layers(spark, source_dir).fact)
 
 
 def reference_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feature job's 'today' and the exclusive start of its trailing window."""
     return features.reference_date_row(Layers(spark, source_dir).fact)
 
 
 def orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Surviving orders with no surviving line, and whether any line was sent."""
     layers = Layers(spark, source_dir)
     return modeling.orders_without_lines(layers.headers, layers.lines, layers.landed_lines)
 
 
 def orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Surviving lines whose order has no surviving header, and whether one was sent."""
     layers = Layers(spark, source_dir)
     return modeling.orphan_order_lines(layers.headers, layers.lines, layers.landed_headers)
 
 
 def strict_type_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw values that do not parse as their column's type, with row counts."""
     layers = Layers(spark, source_dir)
     return cleaning.strict_type_check(layers.landed_headers, layers.landed_lines)
 
@@ -161,30 +173,37 @@ def strict_type_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_features_all_channels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer feature table for every channel text at once."""
     return features.customer_features_all_channels(Layers(spark, source_dir).fact)
 
 
 def dim_features_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer features at a fixed cut-off date, ignoring later orders."""
     return features.customer_features(Layers(spark, source_dir).fact, as_of=AS_OF_DATE)
 
 
 def active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feature rows of traditional-channel customers who ordered in the window."""
     return features.active_customers(features.customer_features(Layers(spark, source_dir).fact))
 
 
 def lapsed_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Traditional-channel customers without an order in the window, with recency."""
     return features.lapsed_customers(features.customer_features(Layers(spark, source_dir).fact))
 
 
 def trailing_window_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Traditional-channel orders inside the trailing window."""
     return features.trailing_window_orders(Layers(spark, source_dir).fact)
 
 
 def customer_category_variety(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct categories per traditional-channel customer in the window."""
     return features.customer_category_variety(Layers(spark, source_dir).fact)
 
 
 def customer_mean_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean days between consecutive traditional-channel orders per customer."""
     return features.customer_mean_gap(Layers(spark, source_dir).fact)
 
 
@@ -202,63 +221,78 @@ def dim_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_channel_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and sales per day and channel, zero rows for idle days."""
     layers = Layers(spark, source_dir)
     return analytics.daily_channel_sales(layers.grain, modeling.dim_date(layers.fact))
 
 
 def monthly_customer_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, sales and promotional orders per customer and month."""
     return analytics.monthly_customer_activity(Layers(spark, source_dir).grain)
 
 
 def category_sales_trailing_window(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line sales, units and orders per channel and category in the window."""
     return analytics.category_sales_trailing_window(Layers(spark, source_dir).fact)
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five best-selling products of each category by line sales."""
     return analytics.top_products_per_category(Layers(spark, source_dir).fact)
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers of each first-order month ordering again N months later."""
     return analytics.customer_cohort_retention(Layers(spark, source_dir).grain)
 
 
 def promo_share_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of lines sold on promotion per category and month."""
     return analytics.promo_share_by_category_month(Layers(spark, source_dir).fact)
 
 
 def sales_rollup_channel_month_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line sales by channel, month and category with rollup subtotals."""
     return analytics.sales_rollup_channel_month_category(Layers(spark, source_dir).fact)
 
 
 def customer_channel_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid orders per customer in each channel, one column per channel."""
     return analytics.customer_channel_mix(Layers(spark, source_dir).grain)
 
 
 def new_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First-time customers per month with the running total."""
     return analytics.new_customers_by_month(Layers(spark, source_dir).grain)
 
 
 def basket_size_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average lines, units and categories per order, per channel."""
     return analytics.basket_size_by_channel(Layers(spark, source_dir).fact)
 
 
 def discount_rate_by_channel_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line discounts as a share of list value per channel and month."""
     return analytics.discount_rate_by_channel_month(Layers(spark, source_dir).fact)
 
 
 def customer_product_repeat_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each customer re-buys each product, and the mean days between."""
     return analytics.customer_product_repeat_gap(Layers(spark, source_dir).fact)
 
 
 def customer_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All-history orders, sales, first and last dates and channels per customer."""
     return analytics.customer_lifetime_summary(Layers(spark, source_dir).grain)
 
 
 def order_amount_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Header amount against replicated total and line sum, per order."""
     return analytics.order_amount_reconciliation(Layers(spark, source_dir).fact)
 
 
 def replicated_total_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose kept lines disagree on the replicated total."""
     return analytics.replicated_total_conflicts(Layers(spark, source_dir).fact)
 
 
@@ -275,10 +309,12 @@ def _landed_all(layers: Layers) -> dict[str, DataFrame]:
 
 
 def duplicate_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys re-sent with differing content, per feed."""
     return quality.duplicate_key_conflicts(_landed_all(Layers(spark, source_dir)))
 
 
 def feed_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts per feed through landing, validity and deduplication."""
     layers = Layers(spark, source_dir)
     landed = _landed_all(layers)
     valid = {
@@ -297,21 +333,25 @@ def feed_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unknown_customers_in_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids on valid orders missing from the customer dimension."""
     layers = Layers(spark, source_dir)
     return quality.unknown_customers_in_orders(layers.grain, layers.customers)
 
 
 def unknown_products_in_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product ids on kept lines missing from the product dimension."""
     layers = Layers(spark, source_dir)
     return quality.unknown_products_in_lines(layers.fact, layers.products)
 
 
 def channel_value_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw spelling of the channel with its volume and feature use."""
     layers = Layers(spark, source_dir)
     return quality.channel_value_audit(layers.landed_headers, layers.headers)
 
 
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Header rows that arrived more than a week after their order date."""
     return quality.late_arrival_report(cast_order_headers(spark, source_dir))
 
 
@@ -319,18 +359,22 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_active_customers_by_channel_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct buying customers per channel and month."""
     return sketches.approx_active_customers_by_channel_month(Layers(spark, source_dir).grain)
 
 
 def approx_distinct_products_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct products sold per month."""
     return sketches.approx_distinct_products_by_month(Layers(spark, source_dir).fact)
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile order total per channel."""
     return sketches.approx_order_value_quantiles(Layers(spark, source_dir).grain)
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products on at least one percent of kept lines, with their line counts."""
     return sketches.approx_top_products(Layers(spark, source_dir).fact)
 
 
@@ -338,14 +382,17 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each traditional-channel order's previous order date and the days between."""
     return sequencing.order_gaps(features.in_channel(Layers(spark, source_dir).grain))
 
 
 def customer_order_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's orders numbered in time order with running sales."""
     return sequencing.customer_order_history(Layers(spark, source_dir).grain)
 
 
 def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and monetary quintile scores of traditional-channel customers."""
     return segments.rfm_scores(customer_features_unsaved(spark, source_dir))
 
 
@@ -359,6 +406,7 @@ def dim_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orders_with_customer_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order with the customer name valid on its order date."""
     layers = Layers(spark, source_dir)
     return history.orders_with_customer_as_of(
         layers.grain, history.dim_customer_history(layers.landed_customers)
@@ -366,10 +414,12 @@ def orders_with_customer_as_of(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def category_pair_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Support, confidence and lift of category pairs bought together."""
     return baskets.category_pair_affinity(Layers(spark, source_dir).fact)
 
 
 def frequent_category_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category sets found together in at least one percent of orders."""
     return baskets.frequent_category_sets(Layers(spark, source_dir).fact)
 
 
@@ -385,10 +435,12 @@ def feature_snapshots_monthly(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def customer_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Behaviour clusters of traditional-channel customers (k-means)."""
     return segments.customer_kmeans_segments(customer_features_unsaved(spark, source_dir))
 
 
 def churn_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each traditional-channel customer's probability of no order in the next three months."""
     return segments.churn_propensity(snapshots.feature_snapshots(Layers(spark, source_dir).fact))
 
 
