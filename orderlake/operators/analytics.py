@@ -307,3 +307,36 @@ def replicated_total_conflicts(fact: DataFrame) -> DataFrame:
         )
         .filter(F.col("distinct_totals") >= 2)
     )
+
+
+def top_customer_share_by_month(grain: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` customers by sales in each month and their share of the month.
+
+    Sales are aggregated per (month, customer) first; the ranking keeps at
+    most ``top`` rows per month with a map-side partial limit, and month
+    totals join on the month key (one row per month).
+    """
+    per_customer = (
+        grain.filter(F.col("order_date").isNotNull())
+        .groupBy(month_start("order_date").alias("month"), "customer_id")
+        .agg(
+            F.count("order_id").alias("orders"),
+            F.coalesce(F.sum("order_total"), F.lit(0.0)).alias("sales"),
+        )
+    )
+    totals = per_customer.groupBy("month").agg(
+        F.sum("sales").alias("_month_sales"), F.count(F.lit(1)).alias("active_customers")
+    )
+    w = Window.partitionBy("month").orderBy(F.col("sales").desc(), F.col("customer_id").asc_nulls_last())
+    ranked = per_customer.withColumn("rank", F.row_number().over(w).cast("int")).filter(
+        F.col("rank") <= top
+    )
+    return ranked.join(totals, on="month").select(
+        "month",
+        "rank",
+        "customer_id",
+        "orders",
+        "sales",
+        F.when(F.col("_month_sales") != 0, F.col("sales") / F.col("_month_sales")).alias("sales_share"),
+        "active_customers",
+    )

@@ -456,3 +456,13 @@ def trailing_window_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return features.in_channel(fact).filter(
         F.col("line_id").isNotNull() & in_trailing_window(F.col("order_date"), ref, 3)
     )
+
+
+def top_customer_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten largest customers of each month by sales, with their share of the month."""
+    return analytics.top_customer_share_by_month(Layers(spark, source_dir).grain)
+
+
+def customer_feature_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month change of each traditional-channel customer's window features."""
+    return snapshots.feature_drift(snapshots.feature_snapshots(Layers(spark, source_dir).fact))
