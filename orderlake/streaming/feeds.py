@@ -52,8 +52,13 @@ def start_landing(
     fmt: str = "parquet",
     available_now: bool = True,
     files_per_batch: int | None = None,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Land a feed continuously into a bronze folder (append, exactly once)."""
+    """Land a feed continuously into a bronze folder (append, exactly once).
+
+    With ``available_now`` the query lands what has arrived and stops;
+    otherwise it keeps polling the folder every ``interval``.
+    """
     rows = with_stream_lineage(read_feed_stream(spark, feed, incoming_dir, fmt, files_per_batch))
     writer = (
         rows.writeStream.format("parquet")
@@ -61,7 +66,7 @@ def start_landing(
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 

@@ -57,3 +57,9 @@ def test_feature_table_has_no_window_over_customers(spark, sf0001):
     assert blocks
     for args in blocks:
         assert not re.search(r"\], \[customer_id#\d+\], \[", args)
+
+
+@pytest.mark.parametrize("name", ["dedup_order_lines", "dedup_order_headers"])
+def test_survivor_dedup_limits_each_key_before_the_shuffle(spark, sf0001, name):
+    plan = _plan(getattr(queries, name)(spark, sf0001))
+    assert "row_number(), 1, Partial" in plan
