@@ -49,22 +49,27 @@ def orders_with_customer_as_of(orders: DataFrame, history: DataFrame) -> DataFra
     candidates, and the hot customer's orders spread over all months. The
     open-ended current version is expanded up to the last order date.
     """
-    last = orders.agg(F.max("order_date")).scalar()
-    spans = history.select(
-        "customer_id",
-        "valid_from",
-        "valid_to",
-        "customer_name",
-        F.explode(
-            F.sequence(
-                month_start("valid_from"),
-                month_start(
-                    F.coalesce(F.date_sub("valid_to", 1), F.greatest("valid_from", last))
-                ),
-                F.expr("INTERVAL 1 MONTH"),
-            )
-        ).alias("_month"),
-    ).filter(F.col("valid_from").isNotNull())
+    # Each customer's versions are expanded only up to that customer's own
+    # last order month, so one far-future order date cannot stretch every
+    # customer's current version over decades.
+    last = orders.groupBy("customer_id").agg(F.max("order_date").alias("_last"))
+    spans = (
+        history.join(last, on="customer_id", how="inner")
+        .filter(F.col("valid_from").isNotNull() & (F.col("valid_from") <= F.col("_last")))
+        .select(
+            "customer_id",
+            "valid_from",
+            "valid_to",
+            "customer_name",
+            F.explode(
+                F.sequence(
+                    month_start("valid_from"),
+                    month_start(F.least(F.coalesce(F.date_sub("valid_to", 1), F.col("_last")), F.col("_last"))),
+                    F.expr("INTERVAL 1 MONTH"),
+                )
+            ).alias("_month"),
+        )
+    )
     keyed = orders.select(
         "order_id", "customer_id", "order_date", month_start("order_date").alias("_month")
     )

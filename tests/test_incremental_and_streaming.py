@@ -76,7 +76,7 @@ def test_merged_fact_equals_rebuilt_fact_and_batches_are_idempotent(spark, wh):
 def test_landing_by_file_skips_landed_files_and_replaces_partial_ones(spark, wh):
     h = _rows(spark, "orders_header", HEADERS)
     first = h.filter(F.col("feed_file") == "orders_header_20240304_001.csv")
-    incremental.land_new_files(spark, wh, "orders_header", first.limit(1))   # a stopped run
+    incremental.land_new_files(spark, wh, "orders_header", first.filter(F.col("order_id") == "O1"))  # a stopped run
     incremental.land_new_files(spark, wh, "orders_header", h)
     incremental.land_new_files(spark, wh, "orders_header", h)
     counts = {r.feed_file: r.rows for r in incremental.landed_file_counts(spark, wh, ["orders_header"]).collect()}
