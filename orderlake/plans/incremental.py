@@ -165,8 +165,15 @@ def merge_order_batch(
     th = hs.merge(spark, landed_headers, lambda df: df.filter(cleaning.header_is_valid()))
     tl = ls.merge(spark, landed_lines, lambda df: df.filter(cleaning.line_is_valid()))
     touched = th.unionByName(tl).distinct()
-    headers = hs.read(spark).join(F.broadcast(touched), on=BUCKET, how="left_semi")
-    lines = ls.read(spark).join(F.broadcast(touched), on=BUCKET, how="left_semi")
+    stored_h = hs.read(spark)
+    stored_l = ls.read(spark)
+    if stored_h is None:
+        # No valid header has arrived yet: there is no fact to build.
+        return
+    if stored_l is None:
+        stored_l = hs.bucket_of(spark.createDataFrame([], landed_lines.schema))
+    headers = stored_h.join(F.broadcast(touched), on=BUCKET, how="left_semi")
+    lines = stored_l.join(F.broadcast(touched), on=BUCKET, how="left_semi")
     fact = modeling.fact_order_line(
         cleaning.cast_order_headers(headers.drop(BUCKET)),
         cleaning.cast_order_lines(lines.drop(BUCKET)),
