@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.operators import cleaning
 from orderlake.plans.incremental import SurvivorTable
 from orderlake.sources.feeds import FEEDS
-from orderlake.sources.storage import Warehouse
+from orderlake.sources.storage import Warehouse, reliable_checkpoint
 
 
 def read_feed_stream(
@@ -131,3 +131,94 @@ def start_header_aggregate(
     writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def _signed_daily(rows: DataFrame, sign: int) -> DataFrame:
+    """Per (date, channel) counts and exact sum parts of typed survivors, times ``sign``."""
+    typed = cleaning.cast_order_headers(rows).filter(F.col("order_date").isNotNull())
+    amount = F.col("order_net_amount")
+    finite = F.when(~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf"))), amount)
+    return typed.groupBy("order_date", "canal").agg(
+        (F.lit(sign) * F.count(F.lit(1))).alias("orders"),
+        (F.lit(sign) * F.coalesce(F.sum(finite), F.lit(0.0))).alias("_finite"),
+        (F.lit(sign) * F.count(F.when(F.isnan(amount), 1))).alias("_nan"),
+        (F.lit(sign) * F.count(F.when(amount == F.lit(float("inf")), 1))).alias("_pos_inf"),
+        (F.lit(sign) * F.count(F.when(amount == F.lit(float("-inf")), 1))).alias("_neg_inf"),
+    )
+
+
+def daily_sales_net(df: DataFrame) -> DataFrame:
+    """The stored daily table as (date, channel, orders, net_sales)."""
+    net = (
+        F.when((F.col("_nan") > 0) | ((F.col("_pos_inf") > 0) & (F.col("_neg_inf") > 0)), F.lit(float("nan")))
+        .when(F.col("_pos_inf") > 0, F.lit(float("inf")))
+        .when(F.col("_neg_inf") > 0, F.lit(float("-inf")))
+        .otherwise(F.col("_finite"))
+    )
+    return df.select("order_date", "canal", "orders", net.alias("net_sales"))
+
+
+def start_daily_channel_sales(
+    spark: SparkSession,
+    incoming_dir: str,
+    warehouse: Warehouse,
+    state_name: str,
+    output_table: str,
+    checkpoint_dir: str,
+    fmt: str = "parquet",
+    available_now: bool = True,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Maintain daily valid orders and net sales per channel incrementally.
+
+    Each micro-batch reads only the stored survivors of the orders it
+    carries, computes their new survivors, and folds the difference into
+    the daily table: -1 for each replaced survivor, +1 for each new one, so
+    late rows and corrections count once, with the surviving copy. The
+    daily table (bounded by days and channels) stores the id of the last
+    batch it absorbed; a replayed batch skips the fold and only repeats the
+    idempotent survivor merge. Sums are kept as a finite part plus counts
+    of NaN and infinite amounts, so retractions stay exact.
+    """
+    state = header_survivors(warehouse, state_name)
+    out_path = warehouse.path("gold", output_table)
+
+    def stored_daily():
+        try:
+            return spark.read.parquet(out_path)
+        except Exception:
+            return None
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        landed = batch.withColumns(
+            {"source_file": F.col("feed_file"), "ingestion_timestamp": F.current_timestamp()}
+        )
+        valid = landed.filter(cleaning.header_is_valid())
+        daily = stored_daily()
+        done = daily is not None and daily.agg(F.max("_batch_id")).first()[0] >= batch_id
+        if not done:
+            keys = valid.select("order_id").distinct()
+            stored = state.read(spark)
+            old = (
+                stored.join(keys, stored["order_id"].eqNullSafe(keys["order_id"]), "left_semi").drop("_bucket")
+                if stored is not None
+                else spark.createDataFrame([], valid.schema)
+            )
+            new = cleaning.dedupe_feed(old.unionByName(valid), "orders_header")
+            parts = _signed_daily(new, 1).unionByName(_signed_daily(old, -1))
+            if daily is not None:
+                parts = parts.unionByName(daily.drop("_batch_id"))
+            folded = (
+                parts.groupBy("order_date", "canal")
+                .agg(*[F.sum(c).alias(c) for c in ("orders", "_finite", "_nan", "_pos_inf", "_neg_inf")])
+                .filter(F.col("orders") != 0)
+                .withColumn("_batch_id", F.lit(batch_id).cast("long"))
+            )
+            folded = reliable_checkpoint(folded)
+            folded.write.mode("overwrite").parquet(out_path)
+        state.merge(spark, landed, lambda df: df.filter(cleaning.header_is_valid()))
+
+    rows = read_feed_stream(spark, "orders_header", incoming_dir, fmt, files_per_batch)
+    writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

@@ -21,11 +21,13 @@ HEADERS = {
     "orders_header_20240304_001.csv": [
         ("O1", "C1", "2024-03-01", "tradicional", "0", "100", "119"),
         ("O2", "C1", "2024-03-02", "tradicional", "1", "50", "59"),
+        ("O4", "C3", "2024-03-10", "tradicional", "0", "NaN", "0"),      # NaN amount, valid
     ],
     "orders_header_20240311_001.csv": [
         ("O1", "C1", "2024-03-01", "tradicional", "0", "0", "0"),        # voided re-send: ignored
         ("O2", "C1", "2024-03-05", "moderno", "1", "55", "65"),          # correction: new date and channel
         ("O3", "C2", "2024-03-09", "tradicional", "0", "70", "83"),      # header after its lines
+        ("O4", "C3", "2024-03-10", "tradicional", "0", "12", "14"),      # NaN corrected
     ],
 }
 LINES = {
@@ -70,17 +72,23 @@ def test_merged_fact_equals_rebuilt_fact_and_batches_are_idempotent(spark, wh):
     rebuilt = modeling.fact_order_line(cleaning.dedup_order_headers(h), cleaning.dedup_order_lines(d))
     assert _fact_rows(merged) == _fact_rows(rebuilt)
     got = {r.order_id: (r.order_net_amount, r.canal, r.line_id) for r in merged.collect()}
-    assert got == {"O1": (100.0, "tradicional", "1"), "O2": (55.0, "moderno", "1"), "O3": (70.0, "tradicional", "1")}
+    assert got == {
+        "O1": (100.0, "tradicional", "1"),
+        "O2": (55.0, "moderno", "1"),
+        "O3": (70.0, "tradicional", "1"),
+        "O4": (12.0, "tradicional", None),
+    }
 
 
-def test_landing_by_file_skips_landed_files_and_replaces_partial_ones(spark, wh):
+def test_landing_by_file_resumes_after_a_stop_without_loss_or_duplication(spark, wh):
     h = _rows(spark, "orders_header", HEADERS)
+    # A run stopped after committing its first file; the next run is offered both again.
     first = h.filter(F.col("feed_file") == "orders_header_20240304_001.csv")
-    incremental.land_new_files(spark, wh, "orders_header", first.filter(F.col("order_id") == "O1"))  # a stopped run
+    incremental.land_new_files(spark, wh, "orders_header", first)
     incremental.land_new_files(spark, wh, "orders_header", h)
     incremental.land_new_files(spark, wh, "orders_header", h)
     counts = {r.feed_file: r.rows for r in incremental.landed_file_counts(spark, wh, ["orders_header"]).collect()}
-    assert counts == {"orders_header_20240304_001.csv": 1, "orders_header_20240311_001.csv": 3}
+    assert counts == {"orders_header_20240304_001.csv": 3, "orders_header_20240311_001.csv": 4}
 
 
 def test_streamed_landing_and_daily_sales_survive_a_restart(spark, wh):
@@ -91,23 +99,23 @@ def test_streamed_landing_and_daily_sales_survive_a_restart(spark, wh):
     raw[files[0]].write.mode("append").parquet(incoming)
     land_q = streams.start_landing(spark, "orders_header", incoming, f"{wh.root}/out", f"{wh.root}/ck1")
     land_q.awaitTermination()
-    agg_q = streams.start_header_aggregate(
-        spark, incoming, wh, "state", "daily", streams.daily_channel_sales_from, f"{wh.root}/ck2"
-    )
+    agg_q = streams.start_daily_channel_sales(spark, incoming, wh, "state", "daily", f"{wh.root}/ck2")
     agg_q.awaitTermination()
     raw[files[1]].write.mode("append").parquet(incoming)
     for q in (
         streams.start_landing(spark, "orders_header", incoming, f"{wh.root}/out", f"{wh.root}/ck1"),
-        streams.start_header_aggregate(
-            spark, incoming, wh, "state", "daily", streams.daily_channel_sales_from, f"{wh.root}/ck2"
-        ),
+        streams.start_daily_channel_sales(spark, incoming, wh, "state", "daily", f"{wh.root}/ck2"),
     ):
         q.awaitTermination()
     landed = spark.read.parquet(f"{wh.root}/out")
-    assert landed.count() == 5 and landed.select("feed_file", "order_id").distinct().count() == 5
-    daily = {(str(r.order_date), r.canal): (r.orders, r.net_sales) for r in wh.read(spark, "gold", "daily").collect()}
+    assert landed.count() == 7 and landed.select("feed_file", "order_id").distinct().count() == 7
+    daily = {
+        (str(r.order_date), r.canal): (r.orders, r.net_sales)
+        for r in streams.daily_sales_net(wh.read(spark, "gold", "daily")).collect()
+    }
     assert daily == {
         ("2024-03-01", "tradicional"): (1, 100.0),
         ("2024-03-05", "moderno"): (1, 55.0),
         ("2024-03-09", "tradicional"): (1, 70.0),
+        ("2024-03-10", "tradicional"): (1, 12.0),
     }
