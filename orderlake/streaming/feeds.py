@@ -7,9 +7,10 @@ and lands every file exactly once (the file sink commits each micro-batch
 with the batch id recorded in the checkpoint).
 
 The running aggregates keep the order-header survivors as state (see
-``orderlake.plans.incremental``) and rebuild their small outputs from it in
-``foreachBatch``; every step is idempotent, so a micro-batch replayed after
-a failure changes nothing.
+``orderlake.plans.incremental``) in ``foreachBatch``. Daily channel sales
+fold each batch's retractions and insertions into the daily table; the
+per-customer running features are rebuilt from the survivors. Every step is
+idempotent, so a micro-batch replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -74,16 +75,6 @@ def header_survivors(warehouse: Warehouse, name: str) -> SurvivorTable:
     return SurvivorTable(warehouse, "orders_header", name, "order_id")
 
 
-def daily_channel_sales_from(survivors: DataFrame) -> DataFrame:
-    """Daily valid order count and net sales per channel from header survivors."""
-    typed = cleaning.cast_order_headers(survivors)
-    return (
-        typed.filter(F.col("order_date").isNotNull())
-        .groupBy("order_date", "canal")
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum("order_net_amount").alias("net_sales"))
-    )
-
-
 def running_features_from(survivors: DataFrame, channel: str = "tradicional") -> DataFrame:
     """All-history order features per customer of one channel from header survivors."""
     typed = cleaning.cast_order_headers(survivors).filter(F.col("canal") == F.lit(channel))
