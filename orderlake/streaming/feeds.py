@@ -7,10 +7,11 @@ and lands every file exactly once (the file sink commits each micro-batch
 with the batch id recorded in the checkpoint).
 
 The running aggregates keep the order-header survivors as state (see
-``orderlake.plans.incremental``) in ``foreachBatch``. Daily channel sales
-fold each batch's retractions and insertions into the daily table; the
-per-customer running features are rebuilt from the survivors. Every step is
-idempotent, so a micro-batch replayed after a failure changes nothing.
+``orderlake.plans.incremental``) in ``foreachBatch``. Each micro-batch reads the stored survivors of only the
+orders it carries and folds retractions (replaced survivors) and insertions
+(new survivors) into a small table: per (day, channel) for daily sales, per
+(customer, day) for the running customer features. A replayed micro-batch
+skips what it already folded and repeats only idempotent steps.
 """
 
 from __future__ import annotations
@@ -75,55 +76,6 @@ def header_survivors(warehouse: Warehouse, name: str) -> SurvivorTable:
     return SurvivorTable(warehouse, "orders_header", name, "order_id")
 
 
-def running_features_from(survivors: DataFrame, channel: str = "tradicional") -> DataFrame:
-    """All-history order features per customer of one channel from header survivors."""
-    typed = cleaning.cast_order_headers(survivors).filter(F.col("canal") == F.lit(channel))
-    dated = F.count("order_date")
-    return typed.groupBy("customer_id").agg(
-        F.count("order_id").alias("order_count"),
-        F.sum("order_net_amount").alias("net_sales"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-        F.when(dated >= 2, F.datediff(F.max("order_date"), F.min("order_date")) / (dated - 1))
-        .otherwise(F.lit(0.0))
-        .alias("dias_promedio_entre_pedidos"),
-    )
-
-
-def start_header_aggregate(
-    spark: SparkSession,
-    incoming_dir: str,
-    warehouse: Warehouse,
-    state_name: str,
-    output_table: str,
-    build,
-    checkpoint_dir: str,
-    fmt: str = "parquet",
-    available_now: bool = True,
-    files_per_batch: int | None = None,
-) -> StreamingQuery:
-    """Maintain ``output_table`` = ``build(header survivors)`` as header files stream in.
-
-    Each micro-batch merges its valid rows into the survivor state (only
-    the touched buckets are rewritten) and then rebuilds the output table,
-    an aggregate whose size is bounded by days and channels or customers.
-    """
-    state = header_survivors(warehouse, state_name)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        landed = batch.withColumns(
-            {"source_file": F.col("feed_file"), "ingestion_timestamp": F.current_timestamp()}
-        )
-        state.merge(spark, landed, lambda df: df.filter(cleaning.header_is_valid()))
-        stored = state.read(spark)
-        warehouse.write(build(stored.drop("_bucket")), "gold", output_table)
-
-    rows = read_feed_stream(spark, "orders_header", incoming_dir, fmt, files_per_batch)
-    writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
 def _signed_daily(rows: DataFrame, sign: int) -> DataFrame:
     """Per (date, channel) counts and exact sum parts of typed survivors, times ``sign``."""
     typed = cleaning.cast_order_headers(rows).filter(F.col("order_date").isNotNull())
@@ -213,3 +165,130 @@ def start_daily_channel_sales(
     writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+_PARTS = ("_ids", "_rows", "_finite", "_nan", "_pos_inf", "_neg_inf")
+
+
+def _signed_customer_days(rows: DataFrame, channel: str, sign: int, buckets: int) -> DataFrame:
+    """Per (customer, order day) counts and exact sum parts of typed channel survivors."""
+    typed = cleaning.cast_order_headers(rows).filter(F.col("canal") == F.lit(channel))
+    amount = F.col("order_net_amount")
+    finite = F.when(~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf"))), amount)
+    return typed.groupBy("customer_id", "order_date").agg(
+        (F.lit(sign) * F.count("order_id")).alias("_ids"),
+        (F.lit(sign) * F.count(F.lit(1))).alias("_rows"),
+        (F.lit(sign) * F.coalesce(F.sum(finite), F.lit(0.0))).alias("_finite"),
+        (F.lit(sign) * F.count(F.when(F.isnan(amount), 1))).alias("_nan"),
+        (F.lit(sign) * F.count(F.when(amount == F.lit(float("inf")), 1))).alias("_pos_inf"),
+        (F.lit(sign) * F.count(F.when(amount == F.lit(float("-inf")), 1))).alias("_neg_inf"),
+    ).withColumn("_cbucket", F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int"))
+
+
+def running_features_from_days(days: DataFrame) -> DataFrame:
+    """Per-customer all-history order features from the per-(customer, day) table."""
+    live = days.filter(F.col("_rows") > 0)
+    dated = F.sum(F.when(F.col("order_date").isNotNull(), F.col("_rows")))
+    first, last = F.min("order_date"), F.max("order_date")
+    agg = live.groupBy("customer_id").agg(
+        F.sum("_ids").alias("order_count"),
+        *[F.sum(c).alias(c) for c in ("_finite", "_nan", "_pos_inf", "_neg_inf")],
+        first.alias("first_order_date"),
+        last.alias("last_order_date"),
+        F.when(F.coalesce(dated, F.lit(0)) >= 2, F.datediff(last, first) / (dated - 1))
+        .otherwise(F.lit(0.0))
+        .alias("dias_promedio_entre_pedidos"),
+    )
+    net = (
+        F.when((F.col("_nan") > 0) | ((F.col("_pos_inf") > 0) & (F.col("_neg_inf") > 0)), F.lit(float("nan")))
+        .when(F.col("_pos_inf") > 0, F.lit(float("inf")))
+        .when(F.col("_neg_inf") > 0, F.lit(float("-inf")))
+        .otherwise(F.col("_finite"))
+    )
+    return agg.select(
+        "customer_id",
+        "order_count",
+        net.alias("net_sales"),
+        "first_order_date",
+        "last_order_date",
+        "dias_promedio_entre_pedidos",
+    )
+
+
+def start_customer_running_features(
+    spark: SparkSession,
+    incoming_dir: str,
+    warehouse: Warehouse,
+    state_name: str,
+    days_table: str,
+    checkpoint_dir: str,
+    channel: str = "tradicional",
+    buckets: int = 64,
+    fmt: str = "parquet",
+    available_now: bool = True,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Maintain per-customer all-history order features of one channel incrementally.
+
+    State: the header survivors, and a per-(customer, order day) table of
+    counts and exact sum parts, partitioned into hash buckets of the
+    customer. Each micro-batch folds -1 for replaced survivors and +1 for
+    new ones into the buckets of the customers it touches and rewrites
+    only those; each bucket stores the last batch it absorbed, so a replayed
+    batch folds only into buckets it had not reached, and then repeats the
+    idempotent survivor merge. Read the features with
+    ``running_features_from_days``.
+    """
+    state = header_survivors(warehouse, state_name)
+    days_path = warehouse.path("gold", days_table)
+
+    def stored_days():
+        try:
+            return spark.read.parquet(days_path)
+        except Exception:
+            return None
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        landed = batch.withColumns(
+            {"source_file": F.col("feed_file"), "ingestion_timestamp": F.current_timestamp()}
+        )
+        valid = landed.filter(cleaning.header_is_valid())
+        keys = valid.select("order_id").distinct()
+        stored = state.read(spark)
+        old = (
+            stored.join(keys, stored["order_id"].eqNullSafe(keys["order_id"]), "left_semi").drop("_bucket")
+            if stored is not None
+            else spark.createDataFrame([], valid.schema)
+        )
+        new = cleaning.dedupe_feed(old.unionByName(valid), "orders_header")
+        deltas = _signed_customer_days(new, channel, 1, buckets).unionByName(
+            _signed_customer_days(old, channel, -1, buckets)
+        )
+        days = stored_days()
+        if days is not None:
+            reached = days.groupBy("_cbucket").agg(F.max("_batch_id").alias("_last"))
+            deltas = deltas.join(F.broadcast(reached), on="_cbucket", how="left").filter(
+                F.col("_last").isNull() | (F.col("_last") < batch_id)
+            ).drop("_last")
+            touched = deltas.select("_cbucket").distinct()
+            deltas = deltas.unionByName(
+                days.join(F.broadcast(touched), on="_cbucket", how="left_semi").drop("_batch_id")
+            )
+        folded = (
+            deltas.groupBy("_cbucket", "customer_id", "order_date")
+            .agg(*[F.sum(c).alias(c) for c in _PARTS])
+            .withColumn("_batch_id", F.lit(batch_id).cast("long"))
+        )
+        folded = reliable_checkpoint(folded)
+        (
+            folded.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_cbucket")
+            .parquet(days_path)
+        )
+        state.merge(spark, landed, lambda df: df.filter(cleaning.header_is_valid()))
+
+    rows = read_feed_stream(spark, "orders_header", incoming_dir, fmt, files_per_batch)
+    writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

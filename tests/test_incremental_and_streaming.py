@@ -119,3 +119,24 @@ def test_streamed_landing_and_daily_sales_survive_a_restart(spark, wh):
         ("2024-03-09", "tradicional"): (1, 70.0),
         ("2024-03-10", "tradicional"): (1, 12.0),
     }
+
+
+def test_streamed_customer_features_follow_corrections(spark, wh):
+    incoming = f"{wh.root}/incoming"
+    for f, rows in sorted(HEADERS.items()):
+        spark.createDataFrame([r + (f,) for r in rows], FEEDS["orders_header"].schema).write.mode(
+            "append"
+        ).parquet(incoming)
+        streams.start_customer_running_features(
+            spark, incoming, wh, "state", "days", f"{wh.root}/ck", buckets=4
+        ).awaitTermination()
+    got = {
+        r.customer_id: (r.order_count, r.net_sales, str(r.first_order_date), str(r.last_order_date))
+        for r in streams.running_features_from_days(wh.read(spark, "gold", "days")).collect()
+    }
+    # O2 moved to the other channel and O4's NaN amount was corrected.
+    assert got == {
+        "C1": (1, 100.0, "2024-03-01", "2024-03-01"),
+        "C2": (1, 70.0, "2024-03-09", "2024-03-09"),
+        "C3": (1, 12.0, "2024-03-10", "2024-03-10"),
+    }
