@@ -11,9 +11,9 @@ orders by order day instead:
 3. an equi-join of the two on (customer, day), NULL-safe on both keys.
 
 Global positions (``global_positions``) are computed from range partitions:
-rows are range-partitioned on the sort key, numbered per partition, and
-offset by the sizes of the preceding partitions, a table with one row per
-partition.
+rows are range-partitioned on the sort key, numbered in place per
+partition, and offset by the sizes of the preceding partitions, a table with
+one row per partition.
 """
 
 from __future__ import annotations
@@ -109,28 +109,33 @@ def global_positions(df: DataFrame, order_by: Sequence[Column], name: str = "pos
     """Add the 1-based position of each row in a total order.
 
     ``order_by`` must be a total order (end with a unique key). Rows are
-    range-partitioned on it, so every partition holds a contiguous run of
-    positions; each row's position is its number inside the partition plus
-    the row count of all earlier partitions. The partition-size table has
-    one row per partition, a size fixed by configuration, and is broadcast.
+    range-partitioned on it and sorted within each partition, so every
+    partition holds a contiguous run of positions. ``monotonically_increasing_id``
+    then numbers each partition in place (partition id in the upper bits,
+    record number in the lower 33 bits, as documented), with no further
+    shuffle; each row's position adds the row count of all earlier
+    partitions, from a table with one row per partition (broadcast: its size
+    is the configured partition count).
     """
-    ranged = df.repartitionByRange(*order_by).withColumn("_part", F.spark_partition_id())
-    in_part = Window.partitionBy("_part").orderBy(*order_by)
-    numbered = ranged.withColumn("_local", F.row_number().over(in_part))
+    numbered = (
+        df.repartitionByRange(*order_by)
+        .sortWithinPartitions(*order_by)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright("_mid", 33))
+        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + 1)
+    )
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",
         F.coalesce(
-            F.sum("_size").over(
-                Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
+            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_offset"),
     )
     return (
         numbered.join(F.broadcast(offsets), on="_part")
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_part", "_local", "_offset")
+        .drop("_mid", "_part", "_local", "_offset")
     )
 
 

@@ -168,3 +168,15 @@ def test_mean_gap_closed_form_equals_average_of_consecutive_gaps(spark, sf001):
     assert set(avg) == set(closed)
     for k, v in closed.items():
         assert (v is None and avg[k] is None) or math.isclose(v, avg[k], rel_tol=1e-9)
+
+
+@pytest.mark.parametrize("parts", [1, 3, 8])
+def test_global_positions_number_rows_in_order_whatever_the_partitioning(spark, parts):
+    from orderlake.operators.sequencing import global_positions
+
+    # Made-up keys with ties on the first sort column.
+    rows = [(f"K{i:03d}", (i * 7) % 5) for i in range(97)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(parts)
+    got = [(r.k, r.position) for r in global_positions(df, [F.col("v").desc(), F.col("k").asc()]).collect()]
+    expected = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert sorted(got, key=lambda r: r[1]) == [(k, i + 1) for i, (k, _) in enumerate(expected)]
