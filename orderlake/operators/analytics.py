@@ -340,3 +340,81 @@ def top_customer_share_by_month(grain: DataFrame, top: int = 10) -> DataFrame:
         F.when(F.col("_month_sales") != 0, F.col("sales") / F.col("_month_sales")).alias("sales_share"),
         "active_customers",
     )
+
+
+def product_category_trend(fact: DataFrame, months: int = 3) -> DataFrame:
+    """Line sales per category in the trailing window against the same window a year earlier.
+
+    Both windows come from one conditional aggregate over the fact's lines;
+    ``growth`` is the relative change, NULL when the earlier window sold
+    nothing.
+    """
+    ref = reference_date(fact)
+    year_ago = F.add_months(ref, -12)
+    now = in_trailing_window(F.col("order_date"), ref, months)
+    before = in_trailing_window(F.col("order_date"), year_ago, months)
+    rows = _lines(fact).filter(F.col("product_category").isNotNull() & (now | before))
+    return (
+        rows.groupBy("product_category")
+        .agg(
+            F.coalesce(F.sum(F.when(now, F.col("line_net_amount"))), F.lit(0.0)).alias("net_sales"),
+            F.coalesce(F.sum(F.when(before, F.col("line_net_amount"))), F.lit(0.0)).alias(
+                "net_sales_year_ago"
+            ),
+            F.count(F.when(now, F.lit(1))).alias("line_count"),
+            F.count(F.when(before, F.lit(1))).alias("line_count_year_ago"),
+        )
+        .withColumn(
+            "growth",
+            F.when(
+                F.col("net_sales_year_ago") != 0,
+                F.col("net_sales") / F.col("net_sales_year_ago") - F.lit(1.0),
+            ),
+        )
+    )
+
+
+def channel_migration(grain: DataFrame, channels=CHANNELS) -> DataFrame:
+    """Customers whose main channel changes from one active quarter to the next.
+
+    Per (customer, quarter) the main channel is the one of ``channels`` with
+    more orders (none on a tie). The window compares a customer's active
+    quarters, one row per quarter, so its partitions are bounded by the date
+    span.
+    """
+    a, b = channels
+    quarterly = (
+        grain.filter(
+            F.col("order_date").isNotNull() & F.col("customer_id").isNotNull() & F.col("canal").isin(*channels)
+        )
+        .groupBy("customer_id", F.trunc("order_date", "quarter").alias("quarter"))
+        .agg(
+            F.count(F.when(F.col("canal") == a, F.lit(1))).alias(f"orders_{a}"),
+            F.count(F.when(F.col("canal") == b, F.lit(1))).alias(f"orders_{b}"),
+            F.coalesce(F.sum("order_total"), F.lit(0.0)).alias("sales"),
+        )
+        .withColumn(
+            "main_channel",
+            F.when(F.col(f"orders_{a}") > F.col(f"orders_{b}"), F.lit(a)).when(
+                F.col(f"orders_{b}") > F.col(f"orders_{a}"), F.lit(b)
+            ),
+        )
+    )
+    w = Window.partitionBy("customer_id").orderBy("quarter")
+    return (
+        quarterly.select(
+            "customer_id",
+            "quarter",
+            F.lag("quarter").over(w).alias("previous_quarter"),
+            F.lag("main_channel").over(w).alias("from_channel"),
+            F.col("main_channel").alias("to_channel"),
+            f"orders_{a}",
+            f"orders_{b}",
+            "sales",
+        )
+        .filter(
+            F.col("from_channel").isNotNull()
+            & F.col("to_channel").isNotNull()
+            & (F.col("from_channel") != F.col("to_channel"))
+        )
+    )

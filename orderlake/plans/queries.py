@@ -466,3 +466,13 @@ def top_customer_share_by_month(spark: SparkSession, source_dir: str) -> DataFra
 def customer_feature_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month-over-month change of each traditional-channel customer's window features."""
     return snapshots.feature_drift(snapshots.feature_snapshots(Layers(spark, source_dir).fact))
+
+
+def product_category_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category line sales of the trailing window against the same window a year earlier."""
+    return analytics.product_category_trend(Layers(spark, source_dir).fact)
+
+
+def channel_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose main channel changes between consecutive active quarters."""
+    return analytics.channel_migration(Layers(spark, source_dir).grain)
