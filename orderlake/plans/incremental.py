@@ -54,9 +54,17 @@ def _write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
 # Landing by file ----------------------------------------------------------
 
 
+def _ledger_path(warehouse: Warehouse, feed: str) -> str:
+    return warehouse.path("bronze", f"{feed}_landed_files")
+
+
 def landed_files(spark: SparkSession, warehouse: Warehouse, feed: str) -> DataFrame:
-    """One row per export file landed in the by-file bronze table of ``feed``."""
-    path = warehouse.path("bronze", f"{feed}_by_file")
+    """One row per export file recorded as landed for ``feed``.
+
+    Read from the small ledger table (one row per file), not from the
+    bronze data, so the check does not open every landed file.
+    """
+    path = _ledger_path(warehouse, feed)
     if not _exists(spark, path):
         return spark.createDataFrame([], "feed_file string")
     return spark.read.parquet(path).select("feed_file").distinct()
@@ -66,12 +74,34 @@ def land_new_files(spark: SparkSession, warehouse: Warehouse, feed: str, offered
     """Append the rows of offered export files that were not landed before.
 
     ``offered`` holds landed rows (raw columns plus lineage) of one or more
-    export files. Files already landed are skipped; the rest are written
-    file by file (one partition each), replacing any partial earlier write.
+    export files. Files already in the ledger are skipped; the rest are
+    written file by file (one partition each) with dynamic partition
+    overwrite, then recorded in the ledger with their row counts. A run
+    stopped between the two steps leaves a file written but unrecorded; the
+    next run writes it again, replacing its partition, so nothing is lost or
+    duplicated.
     """
-    new = offered.join(landed_files(spark, warehouse, feed), on="feed_file", how="left_anti")
+    # The list of new files (one row per file) is fixed before anything is
+    # written, so the ledger append below cannot change it.
+    new_files = reliable_checkpoint(
+        offered.select("feed_file").distinct().join(
+            landed_files(spark, warehouse, feed), on="feed_file", how="left_anti"
+        )
+    )
     columns = [c for c in offered.columns if c != "feed_file"] + ["feed_file"]
-    _write_partitions(new.select(*columns), warehouse.path("bronze", f"{feed}_by_file"), "feed_file")
+    path = warehouse.path("bronze", f"{feed}_by_file")
+    new = offered.join(new_files, on="feed_file", how="left_semi").select(*columns)
+    _write_partitions(new, path, "feed_file")
+    # Row counts need only the feed_file column of the offered rows.
+    counts = (
+        offered.select("feed_file")
+        .join(new_files, on="feed_file", how="left_semi")
+        .groupBy("feed_file")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    counts.withColumn("landed_at", F.current_timestamp()).write.mode("append").parquet(
+        _ledger_path(warehouse, feed)
+    )
 
 
 def read_landed_by_file(spark: SparkSession, warehouse: Warehouse, feed: str) -> DataFrame:
