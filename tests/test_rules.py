@@ -180,3 +180,24 @@ def test_global_positions_number_rows_in_order_whatever_the_partitioning(spark,
     got = [(r.k, r.position) for r in global_positions(df, [F.col("v").desc(), F.col("k").asc()]).collect()]
     expected = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert sorted(got, key=lambda r: r[1]) == [(k, i + 1) for i, (k, _) in enumerate(expected)]
+
+
+def test_snapshots_equal_features_computed_as_of_each_date(spark, sf0001):
+    from orderlake.operators import snapshots
+    from orderlake.plans.layers import Layers
+
+    fact = Layers(spark, sf0001).fact
+    snaps = snapshots.feature_snapshots(fact)
+    dates = sorted(r[0] for r in snaps.select("snapshot_date").distinct().collect())
+    for e in (dates[len(dates) // 2], dates[-2], dates[-1]):
+        direct = {r.customer_id: r for r in features.customer_features(fact, as_of=e).collect()}
+        from_snaps = {
+            r.customer_id: r for r in snaps.filter(F.col("snapshot_date") == e).drop("snapshot_date").collect()
+        }
+        assert set(from_snaps) == set(direct), e
+        for k, row in direct.items():
+            for a, b in zip(row, from_snaps[k]):
+                if isinstance(a, float):
+                    assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6), (e, k)
+                else:
+                    assert a == b, (e, k)
