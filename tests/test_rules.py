@@ -201,3 +201,21 @@ def test_snapshots_equal_features_computed_as_of_each_date(spark, sf0001):
                     assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6), (e, k)
                 else:
                     assert a == b, (e, k)
+
+
+def test_all_channel_features_restricted_to_one_channel_equal_that_channel(spark, sf0001):
+    from orderlake.plans.layers import Layers
+
+    fact = Layers(spark, sf0001).fact
+    one = {r.customer_id: r for r in features.customer_features(fact).collect()}
+    every = {
+        r.customer_id: r
+        for r in features.customer_features_all_channels(fact)
+        .filter(F.col("canal") == "tradicional")
+        .drop("canal")
+        .collect()
+    }
+    assert set(one) == set(every)
+    for k, row in one.items():
+        for a, b in zip(row, every[k]):
+            assert math.isclose(a, b, rel_tol=1e-9) if isinstance(a, float) else a == b
