@@ -73,8 +73,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """Toxicity model of the labelled documents outside the held-out fold."""
-    labels = _table(spark, folder, "labels").filter(~held_out()).select("doc_id", "toxic")
-    return toxicity.fit(_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit(_table(spark, folder, "documents"), _table(spark, folder, "labels").filter(~held_out()))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

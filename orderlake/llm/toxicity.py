@@ -143,17 +143,23 @@ def train(batch: list[str], toxic: np.ndarray, width: int = 4, epochs: int = 12)
 
 
 def fit(
-    labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic", per_class: int = 1500
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    toxic_col: str = "toxic",
+    per_class: int = 1500,
 ) -> ToxicityModel:
     """Train on the labelled texts, about ``per_class`` of each class at most.
 
-    ``labelled`` needs the columns ``doc_id``, text and label (0 or 1); rows with a
-    null in any of them are left out. Without both classes every text scores 0.5
-    or the one class's side of it.
+    ``labels`` has the id and the label (0 or 1). Rows are chosen there first, so that
+    only few ids, never more than the bound allows, meet the texts. Rows with a null
+    in any of the columns are left out. Without labels every text scores 0.5.
     """
-    usable = labelled.select("doc_id", F.col(text_col).alias("text"), F.col(toxic_col).alias("toxic"))
-    chosen = sample_by_class(usable.dropna(), "toxic", "doc_id", per_class)
-    rows = chosen.orderBy("doc_id", "text").toPandas()
+    usable = labels.select(F.col(id_col).alias("id"), F.col(toxic_col).alias("toxic")).dropna()
+    chosen = F.broadcast(sample_by_class(usable, "toxic", "id", per_class))
+    named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
+    rows = named.join(chosen, "id").orderBy("id", "text").toPandas()
     return train(list(rows["text"]), rows["toxic"].to_numpy(np.int64))
 
 
