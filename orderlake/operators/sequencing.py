@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.sources.storage import reliable_checkpoint
+
 _KEYS = ("customer_id", "order_date")
 
 
@@ -116,8 +118,11 @@ def global_positions(df: DataFrame, order_by: Sequence[Column], name: str = "pos
     shuffle; each row's position adds the row count of all earlier
     partitions, from a table with one row per partition (broadcast: its size
     is the configured partition count).
+
+    The numbered rows are stored once: range boundaries come from a sample, so
+    a second evaluation could place rows in other partitions than the first.
     """
-    numbered = (
+    numbered = reliable_checkpoint(
         df.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_mid", F.monotonically_increasing_id())

@@ -28,18 +28,14 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import cleaning, features, modeling
 from orderlake.sources.feeds import FEEDS
-from orderlake.sources.storage import Warehouse, reliable_checkpoint
+from orderlake.sources.storage import Warehouse, reliable_checkpoint, stored_table
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    return stored_table(spark, path) is not None
 
 
 def _write_partitions(df: DataFrame, path: str, partition_col: str) -> None:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_SETTING = "spark.orderlake.warehouse"
@@ -58,6 +59,21 @@ def run_instant() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there yet.
+
+    Any other failure to read is raised: taking it for a missing table would
+    let a merge replace stored rows with only the new ones.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        # A partitioned table written without rows is a folder without data files.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Path-based table storage: one Parquet folder per table and layer."""
@@ -90,11 +106,7 @@ class Warehouse:
         return spark.read.parquet(self.path(layer, table))
 
     def exists(self, spark: SparkSession, layer: str, table: str) -> bool:
-        try:
-            spark.read.parquet(self.path(layer, table)).schema
-            return True
-        except Exception:
-            return False
+        return stored_table(spark, self.path(layer, table)) is not None
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:

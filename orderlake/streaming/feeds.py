@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.operators import cleaning
 from orderlake.plans.incremental import SurvivorTable
 from orderlake.sources.feeds import FEEDS
-from orderlake.sources.storage import Warehouse, reliable_checkpoint
+from orderlake.sources.storage import Warehouse, reliable_checkpoint, stored_table
 
 
 def read_feed_stream(
@@ -101,6 +101,18 @@ def daily_sales_net(df: DataFrame) -> DataFrame:
     return df.select("order_date", "canal", "orders", net.alias("net_sales"))
 
 
+def read_daily_totals(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest complete daily totals under ``path``, or None before the first batch.
+
+    Two versions take turns, so the one before stays until the new one is whole.
+    """
+    versions = stored_table(spark, path)
+    if versions is None:
+        return None
+    latest = versions.agg(F.max("_batch_id")).first()[0]
+    return versions.filter(F.col("_batch_id") == F.lit(latest)).drop("version")
+
+
 def start_daily_channel_sales(
     spark: SparkSession,
     incoming_dir: str,
@@ -126,19 +138,15 @@ def start_daily_channel_sales(
     state = header_survivors(warehouse, state_name)
     out_path = warehouse.path("gold", output_table)
 
-    def stored_daily():
-        try:
-            return spark.read.parquet(out_path)
-        except Exception:
-            return None
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         landed = batch.withColumns(
             {"source_file": F.col("feed_file"), "ingestion_timestamp": F.current_timestamp()}
         )
         valid = landed.filter(cleaning.header_is_valid())
-        daily = stored_daily()
-        done = daily is not None and daily.agg(F.max("_batch_id")).first()[0] >= batch_id
+        daily = read_daily_totals(spark, out_path)
+        last = daily.agg(F.max("_batch_id")).first()[0] if daily is not None else None
+        # Totals without rows, as after batches without a valid header, have no last batch.
+        done = last is not None and last >= batch_id
         if not done:
             keys = valid.select("order_id").distinct()
             stored = state.read(spark)
@@ -157,8 +165,9 @@ def start_daily_channel_sales(
                 .filter(F.col("orders") != 0)
                 .withColumn("_batch_id", F.lit(batch_id).cast("long"))
             )
-            folded = reliable_checkpoint(folded)
-            folded.write.mode("overwrite").parquet(out_path)
+            # One small file, so that a version is there whole or not at all.
+            folded = reliable_checkpoint(folded.coalesce(1))
+            folded.write.mode("overwrite").parquet(f"{out_path}/version={batch_id % 2}")
         state.merge(spark, landed, lambda df: df.filter(cleaning.header_is_valid()))
 
     rows = read_feed_stream(spark, "orders_header", incoming_dir, fmt, files_per_batch)
@@ -242,12 +251,6 @@ def start_customer_running_features(
     state = header_survivors(warehouse, state_name)
     days_path = warehouse.path("gold", days_table)
 
-    def stored_days():
-        try:
-            return spark.read.parquet(days_path)
-        except Exception:
-            return None
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         landed = batch.withColumns(
             {"source_file": F.col("feed_file"), "ingestion_timestamp": F.current_timestamp()}
@@ -264,7 +267,7 @@ def start_customer_running_features(
         deltas = _signed_customer_days(new, channel, 1, buckets).unionByName(
             _signed_customer_days(old, channel, -1, buckets)
         )
-        days = stored_days()
+        days = stored_table(spark, days_path)
         if days is not None:
             reached = days.groupBy("_cbucket").agg(F.max("_batch_id").alias("_last"))
             deltas = deltas.join(F.broadcast(reached), on="_cbucket", how="left").filter(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from orderlake.operators import cleaning, modeling
 from orderlake.plans import incremental
 from orderlake.sources.feeds import FEEDS, land
-from orderlake.sources.storage import Warehouse
+from orderlake.sources.storage import Warehouse, stored_table
 from orderlake.streaming import feeds as streams
 
 AT = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
@@ -111,7 +112,7 @@ def test_streamed_landing_and_daily_sales_survive_a_restart(spark, wh):
     assert landed.count() == 7 and landed.select("feed_file", "order_id").distinct().count() == 7
     daily = {
         (str(r.order_date), r.canal): (r.orders, r.net_sales)
-        for r in streams.daily_sales_net(wh.read(spark, "gold", "daily")).collect()
+        for r in streams.daily_sales_net(streams.read_daily_totals(spark, wh.path("gold", "daily"))).collect()
     }
     assert daily == {
         ("2024-03-01", "tradicional"): (1, 100.0),
@@ -140,3 +141,24 @@ def test_streamed_customer_features_follow_corrections(spark, wh):
         "C2": (1, 70.0, "2024-03-09", "2024-03-09"),
         "C3": (1, 12.0, "2024-03-10", "2024-03-10"),
     }
+
+
+def test_daily_sales_go_on_after_a_first_batch_without_a_valid_header(spark, wh):
+    incoming = f"{wh.root}/incoming"
+    voided = [("O9", "C9", "2024-03-01", "tradicional", "0", "0", "0", "orders_header_20240226_001.csv")]
+    batches = [voided, [r + (f,) for f, rows in sorted(HEADERS.items()) for r in rows]]
+    for rows in batches:
+        spark.createDataFrame(rows, FEEDS["orders_header"].schema).write.mode("append").parquet(incoming)
+        streams.start_daily_channel_sales(spark, incoming, wh, "state", "daily", f"{wh.root}/ck").awaitTermination()
+    daily = streams.read_daily_totals(spark, wh.path("gold", "daily"))
+    assert daily.agg(F.sum("orders")).first()[0] == 4
+
+
+def test_an_unreadable_table_is_not_taken_for_a_missing_one(spark, wh):
+    assert stored_table(spark, wh.path("gold", "absent")) is None
+    path = Path(wh.path("gold", "broken"))
+    path.mkdir(parents=True)
+    (path / "part-0.parquet").write_bytes(b"not a table")
+    with pytest.raises(Exception):
+        stored_table(spark, str(path)).count()
+    assert (path / "part-0.parquet").read_bytes() == b"not a table"

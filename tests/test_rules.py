@@ -182,6 +182,32 @@ def test_global_positions_number_rows_in_order_whatever_the_partitioning(spark,
     assert sorted(got, key=lambda r: r[1]) == [(k, i + 1) for i, (k, _) in enumerate(expected)]
 
 
+def test_global_positions_equal_row_numbers_on_many_rows(spark):
+    from orderlake.operators.sequencing import global_positions
+
+    df = spark.range(0, 200_000, 1, 6).select(
+        F.col("id").alias("k"), (F.xxhash64("id") % 1000).alias("v"), F.repeat(F.lit("x"), 40).alias("more")
+    )
+    placed = global_positions(df, [F.col("v").asc(), F.col("k").asc()])
+    exact = df.selectExpr("k", "row_number() over (order by v, k) as n")
+    assert placed.count() == 200_000
+    assert placed.join(exact, "k").filter("position = n").count() == 200_000
+
+
+def test_models_take_infinite_totals_and_learn_only_from_known_customers(spark):
+    import datetime as dt
+
+    from orderlake.operators.segments import MODEL_FEATURES, churn_training_set, model_inputs
+
+    row = spark.createDataFrame([tuple([float("inf")] * len(MODEL_FEATURES))], [n for n, _ in MODEL_FEATURES])
+    assert all(math.isfinite(x) for x in model_inputs(row).first()[len(MODEL_FEATURES):])
+    ends = [dt.date(2024, m, d) for m, d in ((1, 31), (2, 29), (3, 31), (4, 30), (5, 31))] + [dt.date(1900, 1, 31), dt.date(1900, 4, 30)]
+    first = {"A": dt.date(2024, 2, 10), "B": dt.date(1900, 1, 1)}
+    rows = [(c, e, d if d <= e else None) for c, d in first.items() for e in ends]
+    labelled = churn_training_set(spark.createDataFrame(rows, "customer_id string, snapshot_date date, last_order_date date"))
+    assert sorted((r.customer_id, r.snapshot_date.month) for r in labelled.collect()) == [("A", 2), ("B", 1), ("B", 2)]
+
+
 def test_snapshots_equal_features_computed_as_of_each_date(spark, sf0001):
     from orderlake.operators import snapshots
     from orderlake.plans.layers import Layers
