@@ -75,7 +75,7 @@ def _bags(batch: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         weights = np.repeat(1 / (len(words) or 1) / np.maximum(many, 1), many)
         buckets, group = np.unique(bucket[places], return_inverse=True)
         weights = np.bincount(group, weights, len(buckets)).astype(np.float32)
-        bags.append((np.append(buckets, 0), np.append(weights, np.float32(0))))
+        bags.append((np.append(buckets, 0).astype(np.int32), np.append(weights, np.float32(0))))
     return bags
 
 
@@ -101,7 +101,8 @@ def train(batch: list[str], toxic: np.ndarray, width: int = 4, epochs: int = 12)
     """
     random = np.random.default_rng(0)
     short = _excerpts([text for text, bad in zip(batch, toxic, strict=True) if not bad], random)
-    bags = _bags([*batch, *short])
+    rows = [*batch, *short]
+    bags = [bag for at in range(0, len(rows), 200) for bag in _bags(rows[at : at + 200])]
     classes = np.array([*toxic.astype(int), *[0] * len(short)])
     labels = np.eye(2, dtype=np.float32)[classes]
     # Both classes weigh the same in all, however many rows each has.
