@@ -8,8 +8,6 @@ far the ranks differ in all), and the best of them are compared exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
