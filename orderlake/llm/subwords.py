@@ -43,7 +43,7 @@ class WordTable:
     """
 
     def __init__(
-        self, compute: Callable[[list[str]], np.ndarray], width: int, keep: int = 1 << 19, kind: type = np.float32
+        self, compute: Callable[[list[str]], np.ndarray], width: int, keep: int = 1 << 18, kind: type = np.float32
     ):
         self._compute, self._keep = compute, keep
         self._none = np.empty((0, width), kind)

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from orderlake.llm.training_rows import sample_by_class
 
 _SIZES = (3, 4, 5)
 _BITS = 15
+_SLICE = 1 << 20
 _MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -167,18 +167,18 @@ def fit(
 def scorer(model: ToxicityModel):
     """A column function from text to the chance, 0 to 1, that the text is toxic."""
 
-    @F.pandas_udf("double")
-    def toxicity(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = WordTable(model.word_logits, 1)
-        for batch in series:
-            yield pd.Series(np.concatenate([np.empty(0), *_scores(batch, table, model.bias)]))
+        for batch in batches:
+            yield pa.array(np.concatenate([np.empty(0), *_scores(batch, table, model.bias)]))
 
     return toxicity
 
 
-def _scores(batch: pd.Series, table: WordTable, bias: float) -> Iterator[np.ndarray]:
-    rows = pa.RecordBatch.from_arrays([pa.array(batch, pa.string(), from_pandas=True)], ["text"])
-    for part in text_slices(iter([rows])):
+def _scores(batch: pa.Array, table: WordTable, bias: float) -> Iterator[np.ndarray]:
+    rows = pa.RecordBatch.from_arrays([batch], ["text"])
+    for part in text_slices(iter([rows]), limit=_SLICE):
         split = [words_of(text) for text in texts(part)]
         number = np.fromiter(map(len, split), np.int64, len(split))
         ids = table.rows(list(chain.from_iterable(split)))
