@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.sources.storage import reliable_checkpoint
+
 
 def category_baskets(fact: DataFrame) -> DataFrame:
     """One row per order with at least one category: its sorted category set."""
@@ -21,21 +23,26 @@ def category_baskets(fact: DataFrame) -> DataFrame:
 
 
 def category_pair_affinity(fact: DataFrame) -> DataFrame:
-    """Support, confidence and lift of every pair of categories bought together."""
-    baskets = category_baskets(fact)
-    n = baskets.agg(F.count(F.lit(1))).scalar()
-    singles = baskets.select(F.explode("items").alias("category")).groupBy("category").agg(
-        F.count(F.lit(1)).alias("baskets")
+    """Support, confidence and lift of every pair of categories bought together.
+
+    Orders with the same category set count together. That small table is stored
+    once, and the total, the single categories and the pairs all come from it.
+    """
+    sets = reliable_checkpoint(category_baskets(fact).groupBy("items").agg(F.count(F.lit(1)).alias("orders")))
+    n = sets.agg(F.sum("orders")).scalar()
+    singles = sets.select("orders", F.explode("items").alias("category")).groupBy("category").agg(
+        F.sum("orders").alias("baskets")
     )
-    pairs = baskets.select(
+    pairs = sets.select(
+        "orders",
         F.explode(
             F.expr(
                 "flatten(transform(items, (a, i) -> "
                 "transform(slice(items, i + 2, size(items)), b -> named_struct('a', a, 'b', b))))"
             )
-        ).alias("p")
+        ).alias("p"),
     ).groupBy(F.col("p.a").alias("category_a"), F.col("p.b").alias("category_b")).agg(
-        F.count(F.lit(1)).alias("pair_orders")
+        F.sum("orders").alias("pair_orders")
     )
     a = singles.select(F.col("category").alias("category_a"), F.col("baskets").alias("_na"))
     b = singles.select(F.col("category").alias("category_b"), F.col("baskets").alias("_nb"))
@@ -62,7 +69,7 @@ def frequent_category_sets(fact: DataFrame, min_support: float = 0.01) -> DataFr
     """
     from pyspark.ml.fpm import FPGrowth
 
-    baskets = category_baskets(fact)
+    baskets = reliable_checkpoint(category_baskets(fact))
     n = baskets.agg(F.count(F.lit(1))).scalar()
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
     return model.freqItemsets.select(

@@ -74,14 +74,16 @@ def dim_date(fact: DataFrame) -> DataFrame:
     )
 
 
-def orders_without_lines(headers: DataFrame, lines: DataFrame, landed_lines: DataFrame) -> DataFrame:
+def orders_without_lines(headers: DataFrame, valid_lines: DataFrame, landed_lines: DataFrame) -> DataFrame:
     """Surviving headers with no surviving line, and whether any line was sent.
 
+    Every key of a valid line has a survivor, so the valid lines' order ids are
+    enough and repeats among them need not be resolved.
     ``reason`` is ``all_lines_invalid`` when some landed line carries the
     order id, else ``no_lines``. Both checks are anti/semi joins on the key
     (NULL ids never match, so a NULL-id header is always listed).
     """
-    missing = headers.join(lines.select("order_id"), on="order_id", how="left_anti")
+    missing = headers.join(valid_lines.select("order_id"), on="order_id", how="left_anti")
     sent = landed_lines.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
     return (
         missing.join(sent.withColumn("_sent", F.lit(True)), on="order_id", how="left")
@@ -96,9 +98,12 @@ def orders_without_lines(headers: DataFrame, lines: DataFrame, landed_lines: Dat
     )
 
 
-def orphan_order_lines(headers: DataFrame, lines: DataFrame, landed_headers: DataFrame) -> DataFrame:
-    """Surviving lines whose order has no surviving header, and whether one was sent."""
-    orphans = lines.join(headers.select("order_id"), on="order_id", how="left_anti")
+def orphan_order_lines(valid_headers: DataFrame, lines: DataFrame, landed_headers: DataFrame) -> DataFrame:
+    """Surviving lines whose order has no surviving header, and whether one was sent.
+
+    As every valid header's id has a survivor, the valid headers' ids are enough.
+    """
+    orphans = lines.join(valid_headers.select("order_id"), on="order_id", how="left_anti")
     sent = landed_headers.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
     return orphans.join(sent.withColumn("_sent", F.lit(True)), on="order_id", how="left").select(
         "order_id",

@@ -41,9 +41,13 @@ def duplicate_key_conflicts(landed: dict[str, DataFrame]) -> DataFrame:
 
 
 def feed_quality_summary(
-    landed: dict[str, DataFrame], valid: dict[str, DataFrame], deduped: dict[str, DataFrame]
+    landed: dict[str, DataFrame], valid: dict[str, DataFrame]
 ) -> DataFrame:
-    """Row counts per feed through landing, validity and deduplication."""
+    """Row counts per feed through landing, validity and deduplication.
+
+    Deduplication keeps one row per key, so distinct keys of the valid rows are
+    counted (NULL as one key) and no survivor has to be chosen.
+    """
     def rows(df: DataFrame):
         return df.agg(F.count(F.lit(1))).scalar()
 
@@ -56,7 +60,7 @@ def feed_quality_summary(
                 "raw_rows",
                 rows(df.select(*raw_cols).distinct()).alias("distinct_rows"),
                 rows(valid[name]).alias("valid_rows"),
-                rows(deduped[name]).alias("unique_keys"),
+                rows(valid[name].select(*FEEDS[name].key).distinct()).alias("unique_keys"),
             )
         )
     out = parts[0]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import month_start
+from orderlake.sources.storage import reliable_checkpoint
 
 # Relative standard deviation of the distinct-count sketches (1%).
 DISTINCT_RSD = 0.01
@@ -57,13 +58,12 @@ def approx_top_products(fact: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     Counts per product are exact: a grouped count with map-side partial
     aggregation costs one row per product and partition, which is within
-    any heavy-hitter sketch's budget for a product catalog. The threshold
-    compares with the total line count, a scalar subquery.
+    any heavy-hitter sketch's budget for a product catalog. They are stored
+    once, and their sum is the total that the threshold refers to.
     """
     lines = fact.filter(F.col("line_id").isNotNull())
-    total = lines.agg(F.count(F.lit(1))).scalar()
-    return (
-        lines.groupBy("product_id")
-        .agg(F.count(F.lit(1)).cast("double").alias("est_lines"))
-        .filter(F.col("est_lines") >= F.lit(min_share) * total)
+    counts = reliable_checkpoint(
+        lines.groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("est_lines"))
     )
+    total = counts.agg(F.sum("est_lines")).scalar()
+    return counts.filter(F.col("est_lines") >= F.lit(min_share) * total)

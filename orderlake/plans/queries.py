@@ -154,13 +154,17 @@ def reference_date(spark: SparkSession, source_dir: str) -> DataFrame:
 def orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Surviving orders with no surviving line, and whether any line was sent."""
     layers = Layers(spark, source_dir)
-    return modeling.orders_without_lines(layers.headers, layers.lines, layers.landed_lines)
+    return modeling.orders_without_lines(
+        layers.headers, layers.landed_lines.filter(cleaning.line_is_valid()), layers.landed_lines
+    )
 
 
 def orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Surviving lines whose order has no surviving header, and whether one was sent."""
     layers = Layers(spark, source_dir)
-    return modeling.orphan_order_lines(layers.headers, layers.lines, layers.landed_headers)
+    return modeling.orphan_order_lines(
+        layers.landed_headers.filter(cleaning.header_is_valid()), layers.lines, layers.landed_headers
+    )
 
 
 def strict_type_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -323,13 +327,7 @@ def feed_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         "customers": layers.landed_customers,
         "products": layers.landed_products,
     }
-    deduped = {
-        "orders_header": layers.headers,
-        "orders_detail": layers.lines,
-        "customers": layers.customers,
-        "products": layers.products,
-    }
-    return quality.feed_quality_summary(landed, valid, deduped)
+    return quality.feed_quality_summary(landed, valid)
 
 
 def unknown_customers_in_orders(spark: SparkSession, source_dir: str) -> DataFrame:

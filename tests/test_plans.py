@@ -63,3 +63,18 @@ def test_feature_table_has_no_window_over_customers(spark, sf0001):
 def test_survivor_dedup_limits_each_key_before_the_shuffle(spark, sf0001, name):
     plan = _plan(getattr(queries, name)(spark, sf0001))
     assert "row_number(), 1, Partial" in plan
+
+
+@pytest.mark.parametrize(("name", "feed"), [("orders_without_lines", "line"), ("orphan_order_lines", "header")])
+def test_key_checks_choose_survivors_of_one_feed_only(spark, sf0001, name, feed):
+    plan = _plan(getattr(queries, name)(spark, sf0001))
+    assert len(re.findall(r"^\(\d+\) Window\b", plan, flags=re.M)) == 1, f"{name} also chooses a {feed}'s survivor"
+
+
+def test_quality_summary_chooses_no_survivors(spark, sf0001):
+    assert "row_number()" not in _plan(queries.feed_quality_summary(spark, sf0001))
+
+
+@pytest.mark.parametrize("name", ["category_pair_affinity", "approx_top_products"])
+def test_totals_come_from_stored_counts(spark, sf0001, name):
+    assert "Scan parquet" not in _plan(getattr(queries, name)(spark, sf0001))
