@@ -14,7 +14,8 @@ def duplicate_key_conflicts(landed: dict[str, DataFrame]) -> DataFrame:
 
     Content is every raw column except ``feed_file`` (NULL equals NULL);
     ``versions`` counts distinct contents, ``files`` distinct export files.
-    One partial aggregate per feed, keyed by the feed's key.
+    Keys that came only once are left out first, so contents are compared for
+    repeated keys alone.
     """
     parts = []
     for name, df in landed.items():
@@ -24,8 +25,12 @@ def duplicate_key_conflicts(landed: dict[str, DataFrame]) -> DataFrame:
             parts_of_key += ([F.lit("#")] if i else []) + [F.col(k)]
         key = F.concat(*parts_of_key)
         content = F.struct(*[F.col(c) for c in feed.columns if c != "feed_file"])
+        keyed = df.withColumn("key_value", key)
+        sizes = keyed.groupBy(F.col("key_value").alias("sent_key")).agg(F.count(F.lit(1)).alias("sent"))
+        repeated = F.col("key_value").eqNullSafe(F.col("sent_key"))
         parts.append(
-            df.groupBy(key.alias("key_value"))
+            keyed.join(sizes.filter("sent > 1"), repeated, "left_semi")
+            .groupBy("key_value")
             .agg(
                 F.count(F.lit(1)).alias("copies"),
                 F.count_distinct(content).alias("versions"),
