@@ -1,116 +1,100 @@
-"""Incremental landing and merges, instead of full rebuilds.
-
-Landing by file: bronze tables that grow by export file are partitioned by
-``feed_file``. A run lands only files not landed before (an anti join with
-the landed file list) and writes them with dynamic partition overwrite, so
-re-offering a file, or rerunning a run that stopped part-way, rewrites that
-file's own partition and never duplicates or loses rows.
-
-Merging by key: the survivor tables (one valid copy per key, chosen by the
-survivor rule of ``orderlake.operators.cleaning``) are partitioned into hash
-buckets of ``order_id`` (or ``customer_id``). A batch touches only the
-buckets of its keys: the stored rows of those buckets are read (pruned by
-the bucket join), merged with the batch, re-deduplicated, checkpointed and
-written back with dynamic partition overwrite. The survivor rule is a
-total order, so merging is associative and idempotent: applying batches in
-any grouping, or one batch twice, gives the survivors of all rows seen.
-The order-line fact is bucketed the same way and rebuilt for the touched
-buckets only.
+"""Incremental landing and merges into the tables that a full refresh stores.
+
+Landing: new export files are appended to the feed's bronze table. The rows
+that the table already holds of a file say whether it was landed, so running
+again after a stop neither repeats nor loses rows.
+
+Orders: bronze keeps every copy of every order, so a batch takes the landed
+rows of its own orders, chooses their survivors anew and replaces these orders
+in the fact. The fact is partitioned by the month under which an order was
+first stored. A correction of the order's date does not move it, and a batch
+rewrites only the months that hold its orders.
+
+Dimensions: the survivor rule is a total order, so the survivors of the stored
+rows and a batch are those of all rows seen, in any grouping of batches.
+
+A run that dies while Spark replaces files can leave a silver table incomplete;
+``medallion.silver_from_bronze`` builds it again from bronze.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import cleaning, features, modeling
-from orderlake.sources.feeds import FEEDS
-from orderlake.sources.storage import Warehouse, reliable_checkpoint, stored_table
+from orderlake.operators import cleaning, modeling
+from orderlake.plans import medallion
+from orderlake.sources.feeds import FEEDS, land
+from orderlake.sources.storage import Warehouse, reliable_checkpoint, run_instant, stored_table
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    return stored_table(spark, path) is not None
+DIMENSIONS = {"customers": "dim_customer", "products": "dim_product"}
 
 
 def _write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+    """Replace the partitions that ``df`` has rows for, each written by few tasks."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
 
 
-# Landing by file ----------------------------------------------------------
+def _matching(rows: DataFrame, keys: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
+    """Rows whose ``column`` is (or, with ``left_anti``, is not) among ``keys``; NULL equals NULL."""
+    wanted = keys.select(F.col(column).alias("_wanted"))
+    return rows.join(wanted, F.col(column).eqNullSafe(F.col("_wanted")), how)
 
 
-def _ledger_path(warehouse: Warehouse, feed: str) -> str:
-    return warehouse.path("bronze", f"{feed}_landed_files")
+# Landing by file ----------------------------------------------------------
 
 
-def landed_files(spark: SparkSession, warehouse: Warehouse, feed: str) -> DataFrame:
-    """One row per export file recorded as landed for ``feed``.
+def land_new_files(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    feed: str,
+    arrived: DataFrame,
+    ingested_at: dt.datetime | None = None,
+) -> None:
+    """Append the raw rows of export files that bronze does not hold yet.
 
-    Read from the small ledger table (one row per file), not from the
-    bronze data, so the check does not open every landed file.
-    """
-    path = _ledger_path(warehouse, feed)
-    if not _exists(spark, path):
-        return spark.createDataFrame([], "feed_file string")
-    return spark.read.parquet(path).select("feed_file").distinct()
-
-
-def land_new_files(spark: SparkSession, warehouse: Warehouse, feed: str, offered: DataFrame) -> None:
-    """Append the rows of offered export files that were not landed before.
-
-    ``offered`` holds landed rows (raw columns plus lineage) of one or more
-    export files. Files already in the ledger are skipped; the rest are
-    written file by file (one partition each) with dynamic partition
-    overwrite, then recorded in the ledger with their row counts. A run
-    stopped between the two steps leaves a file written but unrecorded; the
-    next run writes it again, replacing its partition, so nothing is lost or
-    duplicated.
+    ``arrived`` has whole export files. A file with fewer rows in bronze than it
+    has itself was begun by a run that stopped; only its missing rows are added.
     """
-    # The list of new files (one row per file) is fixed before anything is
-    # written, so the ledger append below cannot change it.
-    new_files = reliable_checkpoint(
-        offered.select("feed_file").distinct().join(
-            landed_files(spark, warehouse, feed), on="feed_file", how="left_anti"
-        )
-    )
-    columns = [c for c in offered.columns if c != "feed_file"] + ["feed_file"]
-    path = warehouse.path("bronze", f"{feed}_by_file")
-    new = offered.join(new_files, on="feed_file", how="left_semi").select(*columns)
-    _write_partitions(new, path, "feed_file")
-    # Row counts need only the feed_file column of the offered rows.
-    counts = (
-        offered.select("feed_file")
-        .join(new_files, on="feed_file", how="left_semi")
-        .groupBy("feed_file")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    counts.withColumn("landed_at", F.current_timestamp()).write.mode("append").parquet(
-        _ledger_path(warehouse, feed)
+    at = ingested_at or run_instant()
+    path = warehouse.path(medallion.BRONZE, feed)
+    stored = stored_table(spark, path)
+    if stored is None:
+        land(arrived, at).write.mode("append").parquet(path)
+        return
+    offered = arrived.groupBy("feed_file").agg(F.count("*").alias("rows"))
+    landed = stored.groupBy(F.col("feed_file").alias("_file")).agg(F.count("*").alias("landed"))
+    state = offered.join(landed, F.col("feed_file").eqNullSafe(F.col("_file")), "left")
+    # One row per file, fixed before anything is written.
+    unfinished = reliable_checkpoint(
+        state.select("feed_file", "rows", F.coalesce("landed", F.lit(0)).alias("landed")).filter("landed < rows")
     )
-
-
-def read_landed_by_file(spark: SparkSession, warehouse: Warehouse, feed: str) -> DataFrame:
-    """The by-file bronze table with the feed's column order."""
-    df = spark.read.parquet(warehouse.path("bronze", f"{feed}_by_file"))
-    cols = [*FEEDS[feed].columns, "source_file", "ingestion_timestamp"]
-    return df.select(*cols)
+    if unfinished.isEmpty():
+        return
+    missing = _matching(arrived, unfinished.filter("landed = 0"), "feed_file")
+    begun = unfinished.filter("landed > 0")
+    if not begun.isEmpty():
+        there = _matching(stored.select(arrived.columns), begun, "feed_file")
+        missing = missing.unionByName(_matching(arrived, begun, "feed_file").exceptAll(there))
+    land(missing, at).write.mode("append").parquet(path)
 
 
 def landed_file_counts(spark: SparkSession, warehouse: Warehouse, feeds: Sequence[str]) -> DataFrame:
     """Rows landed per (table, export file)."""
     parts = [
-        read_landed_by_file(spark, warehouse, f)
+        warehouse.read(spark, medallion.BRONZE, f)
         .groupBy("feed_file")
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(f).alias("table_name"), "feed_file", "rows")
@@ -122,7 +106,71 @@ def landed_file_counts(spark: SparkSession, warehouse: Warehouse, feeds: Sequenc
     return out
 
 
-# Merging by key -----------------------------------------------------------
+# Merging into silver ------------------------------------------------------
+
+
+def merge_order_batch(
+    spark: SparkSession, warehouse: Warehouse, headers: DataFrame, lines: DataFrame
+) -> None:
+    """Land newly arrived header and line files and bring the stored fact up to date.
+
+    Invalid copies never displace a valid one, and lines whose header has not
+    arrived wait in bronze until it does. Applying a batch again changes nothing.
+    The calendar follows the fact.
+    """
+    at = run_instant()
+    land_new_files(spark, warehouse, "orders_header", headers, at)
+    land_new_files(spark, warehouse, "orders_detail", lines, at)
+    orders = reliable_checkpoint(headers.select("order_id").union(lines.select("order_id")).distinct())
+    landed = {
+        feed: _matching(warehouse.read(spark, medallion.BRONZE, feed), orders, "order_id")
+        for feed in ("orders_header", "orders_detail")
+    }
+    fact = medallion.with_first_month(
+        modeling.fact_order_line(
+            cleaning.dedup_order_headers(landed["orders_header"]),
+            cleaning.dedup_order_lines(landed["orders_detail"]),
+        )
+    )
+    path = warehouse.path(medallion.SILVER, "fact_order_line")
+    stored = stored_table(spark, path)
+    if stored is not None:
+        month = medallion.FIRST_MONTH
+        known = _matching(stored.select("order_id", month), orders, "order_id")
+        known = known.groupBy(F.col("order_id").alias("_known")).agg(F.min(month).alias("_month"))
+        fact = reliable_checkpoint(
+            fact.join(known, F.col("order_id").eqNullSafe(F.col("_known")), "left")
+            .withColumn(month, F.coalesce("_month", month))
+            .drop("_known", "_month")
+        )
+        # As literals, so that only these months are read; their number is bounded by the calendar.
+        months = [row[0] for row in fact.select(month).distinct().collect()]
+        others = _matching(stored.filter(F.col(month).isin(months)), orders, "order_id", "left_anti")
+        fact = reliable_checkpoint(others.unionByName(fact))
+    _write_partitions(fact, path, medallion.FIRST_MONTH)
+    if stored_table(spark, path) is not None:
+        medallion.store_calendar(spark, warehouse)
+
+
+def merge_dimension_batch(spark: SparkSession, warehouse: Warehouse, feed: str, arrived: DataFrame) -> None:
+    """Land newly arrived files of ``customers`` or ``products`` and merge them into the dimension.
+
+    A copy replaces the stored row if the survivor rule prefers it. Between equal
+    copies the one landed first stays, so applying a batch again changes nothing.
+    """
+    at = run_instant()
+    land_new_files(spark, warehouse, feed, arrived, at)
+    stored = stored_table(spark, warehouse.path(medallion.SILVER, DIMENSIONS[feed]))
+    if stored is None:
+        rows = warehouse.read(spark, medallion.BRONZE, feed)
+    else:
+        rows = stored.unionByName(land(arrived, at))
+    order = [*cleaning.survivor_order(FEEDS[feed].content_columns), F.col("ingestion_timestamp")]
+    merged = reliable_checkpoint(cleaning.dedupe(rows, FEEDS[feed].key, order))
+    warehouse.write(merged, medallion.SILVER, DIMENSIONS[feed])
+
+
+# Survivors as the state of streams ----------------------------------------
 
 
 @dataclass(frozen=True)
@@ -143,7 +191,7 @@ class SurvivorTable:
         return df.withColumn(BUCKET, F.pmod(F.xxhash64(self.bucket_key), F.lit(self.buckets)).cast("int"))
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        return spark.read.parquet(self.path) if _exists(spark, self.path) else None
+        return stored_table(spark, self.path)
 
     def merge(self, spark: SparkSession, batch: DataFrame, prepare=None) -> DataFrame:
         """Merge landed rows into the survivors; return the touched bucket ids.
@@ -164,77 +212,3 @@ class SurvivorTable:
         merged = reliable_checkpoint(merged)
         _write_partitions(merged, self.path, BUCKET)
         return touched
-
-
-def _header_state(wh: Warehouse, buckets: int) -> SurvivorTable:
-    return SurvivorTable(wh, "orders_header", "order_headers_survivors", "order_id", buckets)
-
-
-def _line_state(wh: Warehouse, buckets: int) -> SurvivorTable:
-    return SurvivorTable(wh, "orders_detail", "order_lines_survivors", "order_id", buckets)
-
-
-def merge_order_batch(
-    spark: SparkSession,
-    warehouse: Warehouse,
-    landed_headers: DataFrame,
-    landed_lines: DataFrame,
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Merge one batch of landed header and line rows into the stored fact.
-
-    Invalid copies are dropped before merging, so they never displace a
-    stored valid one. Valid lines whose header has not arrived are kept in
-    the line survivors and join the fact when their header does.
-    """
-    hs, ls = _header_state(warehouse, buckets), _line_state(warehouse, buckets)
-    th = hs.merge(spark, landed_headers, lambda df: df.filter(cleaning.header_is_valid()))
-    tl = ls.merge(spark, landed_lines, lambda df: df.filter(cleaning.line_is_valid()))
-    touched = th.unionByName(tl).distinct()
-    stored_h = hs.read(spark)
-    stored_l = ls.read(spark)
-    if stored_h is None:
-        # No valid header has arrived yet: there is no fact to build.
-        return
-    if stored_l is None:
-        stored_l = hs.bucket_of(spark.createDataFrame([], landed_lines.schema))
-    headers = stored_h.join(F.broadcast(touched), on=BUCKET, how="left_semi")
-    lines = stored_l.join(F.broadcast(touched), on=BUCKET, how="left_semi")
-    fact = modeling.fact_order_line(
-        cleaning.cast_order_headers(headers.drop(BUCKET)),
-        cleaning.cast_order_lines(lines.drop(BUCKET)),
-    )
-    fact = reliable_checkpoint(hs.bucket_of(fact))
-    # Buckets that lost every row cannot occur: survivors only ever replace.
-    _write_partitions(fact, warehouse.path("silver", "fact_order_line_merged"), BUCKET)
-
-
-def read_merged_fact(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    df = spark.read.parquet(warehouse.path("silver", "fact_order_line_merged"))
-    return df.select(*modeling.FACT_COLUMNS)
-
-
-def merge_customer_batch(
-    spark: SparkSession, warehouse: Warehouse, landed_customers: DataFrame, buckets: int = DEFAULT_BUCKETS
-) -> None:
-    """Merge one batch of landed customer rows into the stored customer dimension."""
-    SurvivorTable(warehouse, "customers", "dim_customer_merged", "customer_id", buckets).merge(
-        spark, landed_customers
-    )
-
-
-def read_merged_customers(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    df = spark.read.parquet(warehouse.path("silver", "dim_customer_merged"))
-    return df.select(*FEEDS["customers"].columns, "source_file", "ingestion_timestamp")
-
-
-def refresh_features(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """Recompute gold ``dim_features`` from the merged fact and store it.
-
-    The reference date may move with any batch and shift every customer's
-    window, so the table is recomputed in full: one aggregate pass over the
-    fact. Rerunning after a stop gives the same table.
-    """
-    feats = features.customer_features(read_merged_fact(spark, warehouse))
-    warehouse.write(feats, "gold", "dim_features_incremental")
-    return warehouse.read(spark, "gold", "dim_features_incremental")

@@ -19,6 +19,7 @@ from orderlake.sources.storage import Warehouse, run_instant
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 SILVER_TABLES = ("fact_order_line", "dim_customer", "dim_product", "dim_date")
+FIRST_MONTH = "first_month"
 
 
 def land_one(
@@ -91,6 +92,33 @@ def build_silver(bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def with_first_month(fact: DataFrame) -> DataFrame:
+    """The fact with the month (yyyymm, 0 without a date) under which an order is first stored."""
+    month = F.year("order_date") * 100 + F.month("order_date")
+    return fact.withColumn(FIRST_MONTH, F.coalesce(month, F.lit(0)))
+
+
+def store_fact(spark: SparkSession, warehouse: Warehouse, fact: DataFrame) -> DataFrame:
+    """Store the order-line fact by month, replacing it, and return the stored copy.
+
+    Merges replace single months of this table. Rows are gathered by month
+    first, so each month has few files.
+    """
+    rows = with_first_month(fact).hint("rebalance", FIRST_MONTH)
+    warehouse.write(rows, SILVER, "fact_order_line", partition_by=[FIRST_MONTH])
+    return read_fact(spark, warehouse)
+
+
+def read_fact(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """The stored order-line fact."""
+    return warehouse.read(spark, SILVER, "fact_order_line").select(*modeling.FACT_COLUMNS)
+
+
+def store_calendar(spark: SparkSession, warehouse: Warehouse) -> None:
+    """Store the calendar of the stored fact's order dates."""
+    warehouse.write(modeling.dim_date(read_fact(spark, warehouse)), SILVER, "dim_date")
+
+
 def silver_from_bronze(spark: SparkSession, warehouse: Warehouse | None = None) -> DataFrame:
     """Read the stored bronze tables, write the four silver tables, return their counts.
 
@@ -100,10 +128,10 @@ def silver_from_bronze(spark: SparkSession, warehouse: Warehouse | None = None)
     wh = warehouse or Warehouse.of(spark)
     bronze = {name: wh.read(spark, BRONZE, name) for name in FEEDS}
     silver = build_silver(bronze)
-    wh.write(silver["fact_order_line"], SILVER, "fact_order_line")
+    store_fact(spark, wh, silver["fact_order_line"])
     wh.write(silver["dim_customer"], SILVER, "dim_customer")
     wh.write(silver["dim_product"], SILVER, "dim_product")
-    wh.write(modeling.dim_date(wh.read(spark, SILVER, "fact_order_line")), SILVER, "dim_date")
+    store_calendar(spark, wh)
     return _table_counts(spark, wh, SILVER, list(SILVER_TABLES))
 
 
@@ -115,7 +143,7 @@ def gold_from_silver(
 ) -> DataFrame:
     """Read the stored fact, write gold ``dim_features`` (replacing it), return it."""
     wh = warehouse or Warehouse.of(spark)
-    fact = wh.read(spark, SILVER, "fact_order_line")
+    fact = read_fact(spark, wh)
     wh.write(features.customer_features(fact, channel, months), GOLD, "dim_features")
     return wh.read(spark, GOLD, "dim_features")
 

@@ -28,6 +28,7 @@ from orderlake.operators import (
 )
 from orderlake.plans import medallion
 from orderlake.plans.layers import Layers
+from orderlake.sources.storage import Warehouse
 
 # Cut-off used by the explicit as-of feature query.
 AS_OF_DATE = "2025-03-31"
@@ -118,7 +119,7 @@ def dedup_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_order_line(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order-line fact, stored as silver ``fact_order_line``."""
-    return medallion.write_silver_table(spark, "fact_order_line", Layers(spark, source_dir).fact)
+    return medallion.store_fact(spark, Warehouse.of(spark), Layers(spark, source_dir).fact)
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Export files arrive in an incoming folder (one Parquet or CSV file per
 export). A file-stream source picks them up in arrival order; progress is
 kept in a checkpoint folder, so a stopped query restarts where it left off
-and lands every file exactly once (the file sink commits each micro-batch
-with the batch id recorded in the checkpoint).
+and lands every file exactly once. Landed rows go to the bronze table that
+the other jobs use.
 
 The running aggregates keep the order-header survivors as state (see
 ``orderlake.plans.incremental``) in ``foreachBatch``. Each micro-batch reads the stored survivors of only the
@@ -45,28 +45,48 @@ def with_stream_lineage(raw: DataFrame) -> DataFrame:
     )
 
 
+def _append_once(path: str):
+    """A micro-batch writer that appends to a table and can be repeated.
+
+    Only the first micro-batch after a start can have been written before. Its
+    rows keep their processing time when it is repeated, which finds them again.
+    """
+    first = True
+
+    def append(rows: DataFrame, _batch_id: int) -> None:
+        nonlocal first
+        if first:
+            time = rows.select(F.unix_micros("ingestion_timestamp")).first()
+            stored = stored_table(rows.sparkSession, path)
+            if time is not None and stored is not None:
+                written = stored.filter(F.col("ingestion_timestamp") == F.timestamp_micros(F.lit(time[0])))
+                if not written.isEmpty():
+                    rows = rows.exceptAll(written.select(rows.columns))
+        rows.write.mode("append").parquet(path)
+        first = False
+
+    return append
+
+
 def start_landing(
     spark: SparkSession,
     feed: str,
     incoming_dir: str,
-    output_dir: str,
+    warehouse: Warehouse,
     checkpoint_dir: str,
     fmt: str = "parquet",
     available_now: bool = True,
     files_per_batch: int | None = None,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Land a feed continuously into a bronze folder (append, exactly once).
+    """Land a feed continuously into its bronze table (append, exactly once).
 
     With ``available_now`` the query lands what has arrived and stops;
     otherwise it keeps polling the folder every ``interval``.
     """
     rows = with_stream_lineage(read_feed_stream(spark, feed, incoming_dir, fmt, files_per_batch))
-    writer = (
-        rows.writeStream.format("parquet")
-        .option("path", output_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
+    writer = rows.writeStream.foreachBatch(_append_once(warehouse.path("bronze", feed))).option(
+        "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators import cleaning, modeling
-from orderlake.plans import incremental
+from orderlake.plans import incremental, medallion
 from orderlake.sources.feeds import FEEDS, land
 from orderlake.sources.storage import Warehouse, stored_table
 from orderlake.streaming import feeds as streams
@@ -45,7 +45,7 @@ LINES = {
 
 def _rows(spark, feed, files):
     data = [r + (f,) for f, rows in files.items() for r in rows]
-    return land(spark.createDataFrame(data, FEEDS[feed].schema), AT)
+    return spark.createDataFrame(data, FEEDS[feed].schema)
 
 
 def _batch(spark, k):
@@ -66,10 +66,10 @@ def wh():
 
 def test_merged_fact_equals_rebuilt_fact_and_batches_are_idempotent(spark, wh):
     for k in (0, 1, 1):
-        incremental.merge_order_batch(spark, wh, *_batch(spark, k), buckets=4)
-    merged = incremental.read_merged_fact(spark, wh)
-    h = _rows(spark, "orders_header", HEADERS)
-    d = _rows(spark, "orders_detail", LINES)
+        incremental.merge_order_batch(spark, wh, *_batch(spark, k))
+    merged = medallion.read_fact(spark, wh)
+    h = land(_rows(spark, "orders_header", HEADERS), AT)
+    d = land(_rows(spark, "orders_detail", LINES), AT)
     rebuilt = modeling.fact_order_line(cleaning.dedup_order_headers(h), cleaning.dedup_order_lines(d))
     assert _fact_rows(merged) == _fact_rows(rebuilt)
     got = {r.order_id: (r.order_net_amount, r.canal, r.line_id) for r in merged.collect()}
@@ -92,23 +92,101 @@ def test_landing_by_file_resumes_after_a_stop_without_loss_or_duplication(spark,
     assert counts == {"orders_header_20240304_001.csv": 3, "orders_header_20240311_001.csv": 4}
 
 
+def test_landing_completes_a_file_that_a_stopped_run_left_half_written(spark, wh):
+    h = _rows(spark, "orders_header", HEADERS)
+    h = h.unionByName(h.filter("order_id = 'O1'"))  # repeated rows are landed as often as they came
+    part = h.filter("order_id = 'O2' or feed_file like '%0304%' and order_id = 'O1'").limit(2)
+    land(part, AT).write.parquet(wh.path("bronze", "orders_header"))
+    for _ in range(2):
+        incremental.land_new_files(spark, wh, "orders_header", h)
+    landed = wh.read(spark, "bronze", "orders_header")
+    assert sorted(map(str, landed.select(h.columns).collect())) == sorted(map(str, h.collect()))
+
+
+def _tables(spark, wh):
+    """Rows of every stored table, without the time they were landed."""
+    names = [("bronze", f) for f in FEEDS] + [("silver", t) for t in medallion.SILVER_TABLES] + [("gold", "dim_features")]
+    out = {}
+    for layer, name in names:
+        df = wh.read(spark, layer, name).drop("ingestion_timestamp", medallion.FIRST_MONTH)
+        out[name] = sorted(map(str, df.select(sorted(df.columns)).collect()))
+    return out
+
+
+def test_merging_later_files_after_a_full_refresh_equals_one_full_refresh(spark, wh):
+    raw = {"orders_header": _rows(spark, "orders_header", HEADERS), "orders_detail": _rows(spark, "orders_detail", LINES)}
+    # Customer and product rows made up for the test.
+    for feed, rows in {
+        "customers": [("C1", "Ana"), ("C2", "Luz")], "products": [("P1", "Fideos"), ("P2", "Salsa")],
+    }.items():
+        data = [(k, n, f"{feed}_20240304_001.csv") for k, n in rows] + [(rows[0][0], "Renamed", f"{feed}_20240311_001.csv")]
+        raw[feed] = spark.createDataFrame(data, FEEDS[feed].schema)
+    early = {f: df.filter("feed_file like '%20240304%'") for f, df in raw.items()}
+    late = {f: df.filter("feed_file like '%20240311%'") for f, df in raw.items()}
+    whole = Warehouse(f"{wh.root}/whole")
+    grown = Warehouse(f"{wh.root}/grown")
+    for target, feeds in ((whole, raw), (grown, early)):
+        for feed, df in feeds.items():
+            df.write.parquet(f"{target.root}/in/{feed}.parquet")
+        medallion.bronze_ingest(spark, f"{target.root}/in", warehouse=target)
+        medallion.silver_from_bronze(spark, target)
+        medallion.gold_from_silver(spark, target)
+    for _ in range(2):
+        incremental.merge_order_batch(spark, grown, late["orders_header"], late["orders_detail"])
+        for feed in incremental.DIMENSIONS:
+            incremental.merge_dimension_batch(spark, grown, feed, late[feed])
+        medallion.gold_from_silver(spark, grown)
+    assert _tables(spark, grown) == _tables(spark, whole)
+
+
+def test_a_batch_leaves_the_files_of_other_months_alone(spark, wh):
+    def headers(rows, drop):
+        return spark.createDataFrame(
+            [(i, "C1", day, "tradicional", "0", "10", "12", f"orders_header_{drop}_001.csv") for i, day in rows],
+            FEEDS["orders_header"].schema,
+        )
+
+    def files():
+        root = Path(wh.path("silver", "fact_order_line"))
+        return {m: {f.name for f in root.glob(f"first_month={m}/*.parquet")} for m in (202401, 202402, 202403)}
+
+    none = _rows(spark, "orders_detail", {})
+    first = [("A", "2024-01-05"), ("B", "2024-02-05"), ("C", "2024-03-05"), (None, "2024-03-06")]
+    incremental.merge_order_batch(spark, wh, headers(first, "20240311"), none)
+    before = files()
+    # B's date is corrected to another month; it stays where it was first stored.
+    incremental.merge_order_batch(spark, wh, headers([("B", "2024-03-07"), ("D", "2024-02-08")], "20240318"), none)
+    after = files()
+    assert after[202401] == before[202401] and after[202403] == before[202403] and after[202402] != before[202402]
+    got = {(r.order_id, str(r.order_date)) for r in medallion.read_fact(spark, wh).collect()}
+    assert got == {("A", "2024-01-05"), ("B", "2024-03-07"), ("C", "2024-03-05"), (None, "2024-03-06"), ("D", "2024-02-08")}
+
+
+def test_a_repeated_micro_batch_lands_its_rows_once(spark, wh):
+    path = wh.path("bronze", "orders_header")
+    rows = land(_rows(spark, "orders_header", HEADERS), AT)
+    rows.limit(3).write.parquet(path)
+    streams._append_once(path)(rows, 0)
+    assert wh.read(spark, "bronze", "orders_header").count() == 7
+
+
 def test_streamed_landing_and_daily_sales_survive_a_restart(spark, wh):
     incoming = f"{wh.root}/incoming"
     raw = {f: spark.createDataFrame([r + (f,) for r in rows], FEEDS["orders_header"].schema)
            for f, rows in sorted(HEADERS.items())}
     files = list(raw)
     raw[files[0]].write.mode("append").parquet(incoming)
-    land_q = streams.start_landing(spark, "orders_header", incoming, f"{wh.root}/out", f"{wh.root}/ck1")
+    land_q = streams.start_landing(spark, "orders_header", incoming, wh, f"{wh.root}/ck1")
     land_q.awaitTermination()
     agg_q = streams.start_daily_channel_sales(spark, incoming, wh, "state", "daily", f"{wh.root}/ck2")
     agg_q.awaitTermination()
     raw[files[1]].write.mode("append").parquet(incoming)
     for q in (
-        streams.start_landing(spark, "orders_header", incoming, f"{wh.root}/out", f"{wh.root}/ck1"),
+        streams.start_landing(spark, "orders_header", incoming, wh, f"{wh.root}/ck1"),
         streams.start_daily_channel_sales(spark, incoming, wh, "state", "daily", f"{wh.root}/ck2"),
     ):
         q.awaitTermination()
-    landed = spark.read.parquet(f"{wh.root}/out")
+    landed = wh.read(spark, "bronze", "orders_header")
     assert landed.count() == 7 and landed.select("feed_file", "order_id").distinct().count() == 7
     daily = {
         (str(r.order_date), r.canal): (r.orders, r.net_sales)
