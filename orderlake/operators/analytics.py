@@ -418,3 +418,69 @@ def channel_migration(grain: DataFrame, channels=CHANNELS) -> DataFrame:
             & (F.col("from_channel") != F.col("to_channel"))
         )
     )
+
+
+def customer_reactivation(grain: DataFrame, months: int = 3) -> DataFrame:
+    """Customers who order again after ``months`` calendar months without an order.
+
+    One row per customer and return, with the gap and the customer's orders and
+    sales in the quarter of the return. Orders are first summed per customer and
+    day, so the windows see at most one row per day, also for the largest customer.
+    """
+    days = (
+        grain.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("customer_id", "order_date")
+        .agg(F.count("order_id").alias("orders"), F.sum("order_total").alias("sales"))
+        .withColumn("quarter_start", F.trunc("order_date", "quarter"))
+    )
+    by_customer = Window.partitionBy("customer_id").orderBy("order_date")
+    in_quarter = Window.partitionBy("customer_id", "quarter_start")
+    return (
+        days.withColumns(
+            {
+                "last_order_before": F.lag("order_date").over(by_customer),
+                "quarter_orders": F.sum("orders").over(in_quarter),
+                "quarter_sales": F.coalesce(F.sum("sales").over(in_quarter), F.lit(0.0)),
+            }
+        )
+        .filter(F.col("last_order_before") <= F.add_months("order_date", -months))
+        .select(
+            "customer_id",
+            F.col("order_date").alias("return_date"),
+            "last_order_before",
+            F.datediff("order_date", "last_order_before").alias("gap_days"),
+            "quarter_start",
+            "quarter_orders",
+            "quarter_sales",
+        )
+    )
+
+
+def promo_uplift_by_category(fact: DataFrame) -> DataFrame:
+    """Line sales per promotional order against other orders, per category and month.
+
+    An order counts in each category it has a line in. Lines are first summed per
+    order and category, which makes the order counts plain counts.
+    """
+    per_order = (
+        _lines(fact)
+        .filter(F.col("order_date").isNotNull())
+        .groupBy(
+            month_start("order_date").alias("month"),
+            "product_category",
+            "order_id",
+            F.coalesce(F.col("flag_promo_pedido") > 0, F.lit(False)).alias("promo"),
+        )
+        .agg(F.coalesce(F.sum("line_net_amount"), F.lit(0.0)).alias("sales"))
+    )
+    promo = F.col("promo")
+    return (
+        per_order.groupBy("month", "product_category")
+        .agg(
+            F.count(F.when(promo, F.lit(1))).alias("promo_orders"),
+            F.count(F.when(~promo, F.lit(1))).alias("other_orders"),
+            F.avg(F.when(promo, F.col("sales"))).alias("promo_sales_per_order"),
+            F.avg(F.when(~promo, F.col("sales"))).alias("other_sales_per_order"),
+        )
+        .withColumn("uplift", F.try_divide("promo_sales_per_order", "other_sales_per_order"))
+    )

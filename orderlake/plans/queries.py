@@ -475,3 +475,13 @@ def product_category_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 def channel_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers whose main channel changes between consecutive active quarters."""
     return analytics.channel_migration(Layers(spark, source_dir).grain)
+
+
+def customer_reactivation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lapsed traditional-channel customers who order again, with the gap and the quarter's sales."""
+    return analytics.customer_reactivation(features.in_channel(Layers(spark, source_dir).grain))
+
+
+def promo_uplift_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per promotional order against other orders, per category and month."""
+    return analytics.promo_uplift_by_category(Layers(spark, source_dir).fact)
