@@ -8,7 +8,9 @@ from pathlib import Path
 
 import pytest
 
+from orderlake.operators import analytics, modeling
 from orderlake.plans import medallion
+from orderlake.plans.layers import Layers
 from orderlake.sources.storage import Warehouse
 
 # Export files made up for the test; every row pins down one rule.
@@ -138,3 +140,12 @@ def test_an_empty_feed_fails_the_ingest(spark, exports, fresh_root):
     (Path(exports) / "products_20240610.csv").write_text("product_id,product_name\n")
     with pytest.raises(ValueError):
         medallion.bronze_ingest(spark, exports, fmt="csv")
+
+
+def test_analytics_read_the_stored_fact_instead_of_the_feeds(spark, exports, fresh_root):
+    medallion.full_refresh(spark, exports, fmt="csv")
+    stored = modeling.order_grain(medallion.read_fact(spark, Warehouse.of(spark)))
+    fresh = Layers(spark, exports, fmt="csv").grain
+    got, expected = (analytics.monthly_customer_activity(grain) for grain in (stored, fresh))
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+    assert got.inputFiles() and all("/silver/fact_order_line/" in file for file in got.inputFiles())
