@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from html.parser import HTMLParser
@@ -62,6 +63,7 @@ class _Reader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root: Group = ["", False, False, [], 0]
         self.open: list[tuple[str, Group]] = [("", self.root)]
+        self._tags: Counter[str] = Counter()
         self.blocks: list[tuple[tuple[str, ...], str]] = []
         self._text: list[str] = []
 
@@ -70,7 +72,7 @@ class _Reader(HTMLParser):
         self._text = []
         if text:
             self.open[-1][1][4] += len(text)
-            self.blocks.append((tuple(group[0] for _, group in self.open[1:]), text))
+            self.blocks.append((tuple(group[0] for _, group in self.open[1 : _DEPTH + 1]), text))
 
     def handle_data(self, data: str) -> None:
         self._text.append(data)
@@ -85,22 +87,29 @@ class _Reader(HTMLParser):
         self.end_block()
         ended = _CLOSES_ITSELF.get(tag, {"p"} if tag in _ENDS_PARAGRAPH else set())
         if self.open[-1][0] in ended:
-            self.open.pop()
+            self._close()
         marks = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
         name = f"{tag} {re.sub(r'[0-9]+', '', marks.lower())}".strip()
         group: Group = [name, False, False, [], 0]
         if len(self.open) <= _DEPTH:
             self.open[-1][1][3].append(group)
-            self.open.append((tag, group))
+        else:
+            group = self.open[-1][1]
+        self.open.append((tag, group))
+        self._tags[tag] += 1
+
+    def _close(self) -> str:
+        tag = self.open.pop()[0]
+        self._tags[tag] -= 1
+        return tag
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _INLINE or tag in _VOID:
             return
         self.end_block()
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] == tag:
-                del self.open[depth:]
-                break
+        if self._tags[tag]:
+            while self._close() != tag:
+                pass
 
 
 def read_page(html: str) -> tuple[Group, list[tuple[tuple[str, ...], str]]]:

@@ -114,6 +114,12 @@ def test_articles_without_an_article_element(spark):
     assert page_wrappers.extract_articles(pages.limit(0)).count() == 0
 
 
+def test_text_behind_a_deep_nest_stays_in_its_article():
+    nest = "<div>" * 150 + "deep" + "</div>" * 150
+    blocks = page_wrappers.read_page(f"<div><article>{nest}<p>behind</p></article><article><p>end</p></article></div>")[1]
+    assert [around for around, text in blocks if text != "deep"] == [("div", "article", "p")] * 2
+
+
 def test_wrappers_hold_optional_and_repeated_groups():
     first = page_wrappers.read_page("<ul><li>a<li>b</ul><p>x</p>")[0]
     second = page_wrappers.read_page("<ul><li>a</ul><h2>t</h2><p>y</p>")[0]
