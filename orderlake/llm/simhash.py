@@ -139,19 +139,22 @@ def keep_one_of_each(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows of ``docs``, with all columns, whose id is their component's smallest.
+    """One row of every component, with all columns of ``docs``.
 
-    Of several rows with such an id one stays. Rows without an id stay only in
-    components that have no other, one for all of them.
+    It is the row with the smallest id; rows without an id stay only in components
+    that have no other. Of different texts with that id the one with the smallest
+    digest stays, and of rows equal in id and text any one.
     """
-    members = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
-    kept = members.filter(F.col(id_col).eqNullSafe(F.col("component_id"))).groupBy(
-        F.col(id_col).alias("kept_id")
+    key = F.struct(
+        F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.sha2(F.col(text_col), 256).alias("digest")
     )
+    keyed = docs.select(key.alias("key"), F.col(text_col).alias("text"))
+    members = near_duplicates(keyed, shingle_words, max_bits, "key", "text")
+    kept = members.filter(F.col("key") == F.col("component_id")).groupBy(F.col("key").alias("kept_key"))
     kept = reliable_checkpoint(kept.agg(F.count("*").alias("kept_rows")))
-    same = docs[id_col].eqNullSafe(kept["kept_id"])
+    same = key == kept["kept_key"]
     single = docs.join(kept.filter("kept_rows = 1"), same, "left_semi")
     if kept.filter("kept_rows > 1").isEmpty():
         return single
     repeated = docs.join(kept.filter("kept_rows > 1"), same, "left_semi")
-    return single.unionByName(repeated.dropDuplicates([id_col]))
+    return single.unionByName(repeated.dropDuplicates([id_col, text_col]))

@@ -75,6 +75,14 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_unrelated_texts_with_equal_or_no_id_all_stay(spark):
+    texts = [" ".join(made_up_words(random.Random(i), 40)) for i in range(5)]
+    rows = list(zip([None, None, None, 7, 7], texts, strict=True))
+    kept = simhash.keep_one_of_each(spark.createDataFrame([*rows, *rows, (8, texts[0])], "doc_id long, text string"))
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+    assert {r.doc_id for r in kept.filter(kept.text == texts[0]).collect()} == {8}
+
+
 def made_up_words(pick, number):
     return ["".join(pick.choice("abcdefgh") for _ in range(5)) for _ in range(number)]
 
