@@ -69,14 +69,17 @@ class Chunker:
 
     @staticmethod
     def _least_nearby(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Whether a word has the smallest value of some ``_NEAR`` words in a row of its text."""
+        """Whether a word has the smallest value of some ``_NEAR`` words in a row of its text.
+
+        Of equal values the first counts as smallest, so any such words hold a cut.
+        """
         reach = np.ones(len(values), np.int64)
-        for side in (1, -1):
+        for side, less in ((1, np.less_equal), (-1, np.less)):
             own, text = values[::side], rows[::side]
             count, smaller = np.zeros(len(values), np.int64), np.ones(len(values), bool)
             for away in range(1, _NEAR):
                 smaller[-away:] = False
-                smaller[:-away] &= (own[:-away] < own[away:]) & (text[:-away] == text[away:])
+                smaller[:-away] &= less(own[:-away], own[away:]) & (text[:-away] == text[away:])
                 count += smaller
             reach += count[::side]
         return reach >= _NEAR

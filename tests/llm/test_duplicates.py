@@ -104,6 +104,15 @@ def test_passages_of_over_fifty_words_are_cut_from_later_documents(spark):
             assert 200 <= len(found[i].text.split()) <= 255 - found[i].words_cut
 
 
+@pytest.mark.parametrize("period", [1, 3, 8])
+def test_passages_whose_words_recur_are_cut_from_later_documents(spark, period):
+    pick = random.Random(period)
+    passage = (made_up_words(pick, period) * 60)[:60]
+    rows = [(i, " ".join(made_up_words(pick, 70) + passage + made_up_words(pick, 70))) for i in range(4)]
+    found = chunk_dedup.find_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(25 <= r.words_cut <= 60 and 0 in r.kept_in for r in found if r.doc_id)
+
+
 def test_repeats_in_odd_rows(spark):
     docs = odd_documents(spark)
     longer = docs.selectExpr("doc_id + 100 as doc_id", "text", "lang", "source", "n_chars", "cut", "id").filter("text is not null")
