@@ -114,7 +114,7 @@ def chunks_of(docs: DataFrame) -> DataFrame:
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(
-        run, f"id {kind}, edition int, place int, first_word int, words int, digest long"
+        run, f"id {kind}, edition long, place int, first_word int, words int, digest long"
     )
 
 
@@ -167,7 +167,7 @@ def _unused(name: str, docs: DataFrame) -> str:
 
 def _with_cuts(docs: DataFrame, min_words: int, id_col: str, text_col: str) -> tuple[DataFrame, str]:
     """``docs`` with one more column: the new text, number of words cut, and ids of kept copies."""
-    edition = F.hash(F.col(text_col))
+    edition = F.xxhash64(F.col(text_col))
     named = docs.select(F.col(id_col).alias("id"), edition.alias("edition"), F.col(text_col).alias("text"))
     cut = _unused("cut", docs)
     copies = _later_copies(named).toDF(*(_unused(name, docs) for name in ("id", "edition", "copies")))

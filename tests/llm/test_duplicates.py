@@ -113,6 +113,13 @@ def test_passages_whose_words_recur_are_cut_from_later_documents(spark, period):
     assert all(25 <= r.words_cut <= 60 and 0 in r.kept_in for r in found if r.doc_id)
 
 
+def test_texts_without_an_id_are_told_apart_if_short_hashes_collide(spark):
+    passage = " ".join(made_up_words(random.Random(3), 60))
+    rows = spark.createDataFrame([(None, f"{i} {passage}") for i in (39838, 113078)], "doc_id long, text string")
+    assert rows.selectExpr("hash(text)").distinct().count() == 1
+    assert sorted(r.words_cut > 0 for r in chunk_dedup.find_repeats(rows).collect()) == [False, True]
+
+
 def test_repeats_in_odd_rows(spark):
     docs = odd_documents(spark)
     longer = docs.selectExpr("doc_id + 100 as doc_id", "text", "lang", "source", "n_chars", "cut", "id").filter("text is not null")
