@@ -5,8 +5,8 @@ groups that repeat, groups that are optional, and text slots. It grows by
 aligning one page after another: what only some pages have becomes optional, equal
 neighbours become one repeated group, and text that differs becomes a slot.
 Wrappers align with each other in the same way, so parts of a host are folded where
-they lie and only their wrappers meet. The wrapper tells which of its groups hold
-the article, and each page's text is read from there.
+they lie and only their wrappers meet. Among the groups that a page has, the wrapper
+tells which one holds the article, so pages of several templates can share a host.
 """
 
 from __future__ import annotations
@@ -55,6 +55,12 @@ _DEPTH = 100  # groups nested deeper count as part of the one at this depth
 # the groups inside, and number of text characters (all pages together).
 Group = list
 
+# A text with the names of the groups around it.
+Block = tuple[tuple[str, ...], str]
+
+# What a host's pages have at each place with text, by the names that lead there.
+Places = dict[str, list]
+
 
 class _Reader(HTMLParser):
     """Builds the groups of one page and remembers its text blocks with their place."""
@@ -64,7 +70,7 @@ class _Reader(HTMLParser):
         self.root: Group = ["", False, False, [], 0]
         self.open: list[tuple[str, Group]] = [("", self.root)]
         self._tags: Counter[str] = Counter()
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
+        self.blocks: list[Block] = []
         self._text: list[str] = []
 
     def end_block(self) -> None:
@@ -112,7 +118,7 @@ class _Reader(HTMLParser):
                 pass
 
 
-def read_page(html: str) -> tuple[Group, list[tuple[tuple[str, ...], str]]]:
+def read_page(html: str) -> tuple[Group, list[Block]]:
     """The groups of a page, repeats folded, and its text blocks with the names around them."""
     reader = _Reader()
     reader.feed(html)
@@ -164,51 +170,77 @@ def _is_aside(name: str) -> bool:
     return tag in _NO_TEXT or bool(marks and _ASIDE.search(marks))
 
 
-def _size(group: Group) -> int:
-    return group[4] + sum(_size(part) for part in group[3] if not _is_aside(part[0]))
+def read_places(blocks: list[Block]) -> Places:
+    """Of each place with text in a page: one page, and its number of characters."""
+    places: Places = {}
+    for around, text in blocks:
+        place = places.setdefault("\n".join(around), [1, 0])
+        place[1] += len(text)
+    return places
 
 
-def article_places(wrapper: Group) -> list[tuple[str, ...]]:
-    """Names that lead to the groups holding the article.
+def join_places(left: Places, right: Places) -> Places:
+    """The places of both, with their pages and characters added up."""
+    for name, (pages, size) in right.items():
+        own = left.setdefault(name, [0, 0])
+        own[0] += pages
+        own[1] += size
+    return left
 
-    These are the article or main elements, if they have text; else the innermost
-    group that holds nearly all text outside menus and the like.
+
+def _main_place(blocks: list[Block], wrapper: Group, places: Places) -> tuple[str, ...]:
+    """Names that lead to the innermost group with nearly all text of such pages.
+
+    Only places that this page has count, each with its mean size over the host's
+    pages. The group must also hold most of the page's own text.
     """
-    marked: list[tuple[str, ...]] = []
-
-    def visit(group: Group, place: tuple[str, ...], wanted: str) -> None:
-        for part in group[3]:
-            if _is_aside(part[0]):
-                continue
-            if part[0].split(" ")[0] == wanted and _size(part):
-                marked.append((*place, part[0]))
-            else:
-                visit(part, (*place, part[0]), wanted)
-
-    for wanted in ("article", "main"):
-        visit(wrapper, (), wanted)
-        if marked:
-            return marked
+    sizes = [(around, len(text)) for around, text in blocks]
+    means = []
+    for around in {around for around, _ in blocks}:
+        pages, size = places["\n".join(around)]
+        means.append((around, size / pages))
     place: tuple[str, ...] = ()
+    groups = [wrapper]
     while True:
-        inner = [part for part in wrapper[3] if not _is_aside(part[0]) and _size(part) > 0.8 * _size(wrapper)]
-        if not inner or inner[0][1]:
-            return [place]
-        wrapper, place = inner[0], (*place, inner[0][0])
-
-
-def article_text(blocks: list[tuple[tuple[str, ...], str]], places: list[tuple[str, ...]]) -> str:
-    """The blocks inside the given places, without asides, one to a line."""
-    kept = []
-    for around, text in blocks:
-        for place in places:
-            inside = around[len(place) :]
-            if around[: len(place)] != place or any(map(_is_aside, inside)):
-                continue
+        depth = len(place)
+        usual, own = Counter(), Counter()
+        for found, counted in ((means, usual), (sizes, own)):
+            for around, size in found:
+                if around[:depth] == place:
+                    counted[around[depth] if len(around) > depth else ""] += size
+        name, most = usual.most_common(1)[0]
+        groups = [part for group in groups for part in group[3] if part[0] == name]
+        if not name or most <= 0.8 * usual.total() or own[name] <= 0.5 * own.total() or any(part[1] for part in groups):
+            return place
+        place = (*place, name)
+
+
+def article_text(blocks: list[Block], wrapper: Group, places: Places) -> str:
+    """The article of one page, one block a line, without asides.
+
+    It is what the page has in article elements; else in main elements; else in the
+    group that holds nearly all text outside menus and the like.
+    """
+    blocks = [(around, text) for around, text in blocks if not any(map(_is_aside, around))]
+    if not blocks:
+        return ""
+
+    def inside(wanted: str) -> list[str]:
+        kept = []
+        for around, text in blocks:
+            tags = [name.split(" ")[0] for name in around]
             # A header belongs to the text inside an article, else to the site.
-            if place[-1:] and place[-1].startswith("article") or "header" not in (x.split(" ")[0] for x in inside):
+            if wanted in tags and (wanted == "article" or "header" not in tags[tags.index(wanted) :]):
                 kept.append(text)
-            break
+        return kept
+
+    kept = inside("article") or inside("main")
+    if not kept:
+        place = _main_place(blocks, wrapper, places)
+        kept = [
+            text for around, text in blocks
+            if around[: len(place)] == place and "header" not in (x.split(" ")[0] for x in around[len(place) :])
+        ]
     return "\n".join(kept)
 
 
@@ -216,15 +248,19 @@ def _host(url: str) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[^:/?#]*://([^/?#]*)", 1)), F.lit(""))
 
 
+def _meet(left: tuple[Group, Places], right: tuple[Group, Places]) -> tuple[Group, Places]:
+    return align(left[0], right[0]), join_places(left[1], right[1])
+
+
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``host`` and ``wrapper`` (JSON) inferred from all pages of each host.
+    """``host`` and ``wrapper`` (JSON: groups and places) inferred from all pages of each host.
 
     Every task aligns the pages it reads and passes on one wrapper a host; those of
     one host are then aligned with each other, so no group of pages ever meets.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, Group] = {}
+        held: dict[str, tuple[Group, Places]] = {}
 
         def release() -> pa.RecordBatch:
             found = pa.RecordBatch.from_pydict({"host": list(held), "wrapper": list(map(json.dumps, held.values()))})
@@ -233,8 +269,9 @@ def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html
 
         for part in text_slices(batches):
             for host, html in zip(part.column("host").to_pylist(), part.column("text").to_pylist(), strict=True):
-                page = read_page(html)[0]
-                held[host] = align(held[host], page) if host in held else page
+                group, blocks = read_page(html)
+                page = group, read_places(blocks)
+                held[host] = _meet(held[host], page) if host in held else page
             if len(held) > _HOSTS_HELD:
                 yield release()
         yield release()
@@ -242,7 +279,7 @@ def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html
     def meet(parts: pd.DataFrame) -> pd.DataFrame:
         wrapper, *others = map(json.loads, parts["wrapper"])
         for other in others:
-            wrapper = align(wrapper, other)
+            wrapper = _meet(wrapper, other)
         return pd.DataFrame({"host": parts["host"][:1], "wrapper": [json.dumps(wrapper)]})
 
     named = pages.select(_host(url_col).alias("host"), F.col(html_col).alias("text")).filter("text is not null")
@@ -268,9 +305,9 @@ def extract_articles(
 
     @F.pandas_udf("string")
     def article(html: pd.Series, wrapper: pd.Series) -> pd.Series:
-        places = {text: article_places(json.loads(text)) for text in wrapper.dropna().unique()}
+        wrappers = {text: json.loads(text) for text in wrapper.dropna().unique()}
         return pd.Series([
-            article_text(read_page(page)[1], places[own]) if page and own in places else ""
+            article_text(read_page(page)[1], *wrappers[own]) if page and own in wrappers else ""
             for page, own in zip(html, wrapper, strict=True)
         ], dtype=object)
 

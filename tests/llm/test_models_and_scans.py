@@ -114,6 +114,24 @@ def test_articles_without_an_article_element(spark):
     assert page_wrappers.extract_articles(pages.limit(0)).count() == 0
 
 
+def test_pages_of_two_templates_on_one_host_keep_their_text(spark):
+    def story(i):
+        return f"<div class='intro'>Story {i}</div><section><p>{'long text ' * 9}{i}</p><p>More.</p></section>"
+
+    templates = [
+        lambda i: f"<article><p>Article {i}</p></article><div>Next</div>",
+        lambda i: f"<main><p>Main {i}</p></main><div>Next</div>",
+        story,
+        lambda i: f"<div class='body'><p>{'other words ' * 400}{i}</p></div>",
+    ]
+    wanted = ["Article {}", "Main {}", "long text " * 9 + "{}\nMore.", "other words " * 400 + "{}"]
+    rows = [(i, url, page(templates[kind](i)), wanted[kind].format(i)) for url in ("http://a.example/", None)
+            for kind, number in enumerate([9, 2, 3, 12]) for i in range(number)]
+    pages = spark.createDataFrame([(n, *row[1:3]) for n, row in enumerate(rows)], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in page_wrappers.extract_articles(pages).collect()}
+    assert all(rows[n][3] in text and "Next" not in text for n, text in found.items())
+
+
 def test_text_behind_a_deep_nest_stays_in_its_article():
     nest = "<div>" * 150 + "deep" + "</div>" * 150
     blocks = page_wrappers.read_page(f"<div><article>{nest}<p>behind</p></article><article><p>end</p></article></div>")[1]
