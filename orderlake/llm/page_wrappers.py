@@ -3,7 +3,8 @@
 A wrapper is a union-free regular expression over a host's pages: tags in order,
 groups that repeat, groups that are optional, and text slots. It grows by
 aligning one page after another: what only some pages have becomes optional, equal
-neighbours become one repeated group, and text that differs becomes a slot.
+neighbours become one repeated group, and text that differs becomes a slot, while
+text that stays the same belongs to the site.
 Wrappers align with each other in the same way, so parts of a host are folded where
 they lie and only their wrappers meet. Among the groups that a page has, the wrapper
 tells which one holds the article, so pages of several templates can share a host.
@@ -22,6 +23,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from orderlake.llm.arrow_text import text_slices
 from orderlake.sources.storage import reliable_checkpoint
@@ -49,6 +51,7 @@ _ENDS_PARAGRAPH = set(
 )
 _WRAPPER_BYTES = 32 << 20  # wrappers up to this size in all go to every task
 _HOSTS_HELD = 2_000  # wrappers that a task holds before it passes them on
+_AGREEING = 10  # different pages that must repeat a text before it counts as the site's
 _DEPTH = 100  # groups nested deeper count as part of the one at this depth
 
 # A group of a wrapper or page: name, whether it repeats, whether it is optional,
@@ -58,7 +61,9 @@ Group = list
 # A text with the names of the groups around it.
 Block = tuple[tuple[str, ...], str]
 
-# What a host's pages have at each place with text, by the names that lead there.
+# What a host's pages have at each place with text, by the names that lead there:
+# number of pages, characters, digests of the texts that all these pages have (none
+# once they differ: a slot), and digests of some of the pages, each content once.
 Places = dict[str, list]
 
 
@@ -171,23 +176,37 @@ def _is_aside(name: str) -> bool:
 
 
 def read_places(blocks: list[Block]) -> Places:
-    """Of each place with text in a page: one page, and its number of characters."""
+    """The places with text of one page."""
     places: Places = {}
     for around, text in blocks:
-        place = places.setdefault("\n".join(around), [1, 0])
+        place = places.setdefault("\n".join(around), [1, 0, set(), []])
         place[1] += len(text)
+        place[2].add(xxh64_intdigest(text))
+    page = xxh64_intdigest("\n".join(text for _, text in blocks))
+    for place in places.values():
+        place[2:] = list(place[2]), [page]
     return places
 
 
 def join_places(left: Places, right: Places) -> Places:
-    """The places of both, with their pages and characters added up."""
-    for name, (pages, size) in right.items():
-        own = left.setdefault(name, [0, 0])
+    """The places of both. A text that one side lacks at a place is no constant there."""
+    for name, (pages, size, constant, seen) in right.items():
+        if name not in left:
+            left[name] = [pages, size, constant, seen]
+            continue
+        own = left[name]
         own[0] += pages
         own[1] += size
+        own[2] = list(set(own[2]).intersection(constant)) if own[2] and constant else []
+        own[3] = sorted({*own[3], *seen})[:_AGREEING] if own[2] else []
     return left
 
 
+def _is_constant(around: tuple[str, ...], text: str, places: Places) -> bool:
+    _, _, constant, seen = places["\n".join(around)]
+    return len(seen) >= _AGREEING and xxh64_intdigest(text) in constant
+
+
 def _main_place(blocks: list[Block], wrapper: Group, places: Places) -> tuple[str, ...]:
     """Names that lead to the innermost group with nearly all text of such pages.
 
@@ -197,7 +216,7 @@ def _main_place(blocks: list[Block], wrapper: Group, places: Places) -> tuple[st
     sizes = [(around, len(text)) for around, text in blocks]
     means = []
     for around in {around for around, _ in blocks}:
-        pages, size = places["\n".join(around)]
+        pages, size, *_ = places["\n".join(around)]
         means.append((around, size / pages))
     place: tuple[str, ...] = ()
     groups = [wrapper]
@@ -219,9 +238,11 @@ def article_text(blocks: list[Block], wrapper: Group, places: Places) -> str:
     """The article of one page, one block a line, without asides.
 
     It is what the page has in article elements; else in main elements; else in the
-    group that holds nearly all text outside menus and the like.
+    group that holds nearly all text outside menus and the like. Texts that all pages
+    of the host repeat at their place are left out, unless the page has no others.
     """
     blocks = [(around, text) for around, text in blocks if not any(map(_is_aside, around))]
+    blocks = [block for block in blocks if not _is_constant(*block, places)] or blocks
     if not blocks:
         return ""
 
@@ -295,7 +316,8 @@ def extract_articles(
 
     Character references are decoded, white space inside a block becomes one space,
     and menus, headers and footers of the site, sidebars, notices, adverts, forms,
-    scripts and comments are left out. Null or empty pages have an empty text. Pages
+    scripts and comments are left out, as are texts that at least ten different pages
+    of a host, and all that have text at that place, repeat. Null or empty pages have an empty text. Pages
     whose url is null or has no host share a wrapper; repeated rows each appear.
     """
     wrappers = reliable_checkpoint(infer_wrappers(pages, url_col, html_col)).toDF("wrapper_host", "wrapper")

@@ -132,6 +132,18 @@ def test_pages_of_two_templates_on_one_host_keep_their_text(spark):
     assert all(rows[n][3] in text and "Next" not in text for n, text in found.items())
 
 
+def test_texts_that_all_pages_of_a_host_repeat_are_left_out(spark):
+    rows = [
+        (i, f"http://{'many' if i < 30 else 'few' if i < 33 else 'copies'}.example/{i}", page(
+            f"<article><p>Text {min(i, 33)}</p>{'<h2>Part</h2><p>more</p>' * (i % 3 == 1)}<p>Buy our book!</p><div>Read on.</div></article>"))
+        for i in range(60)
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
+    found = {r.page_id: r.text for r in page_wrappers.extract_articles(pages).collect()}
+    assert found[3] == "Text 3" and found[4].split("\n")[:1] == ["Text 4"] and "Buy" not in found[4]
+    assert found[30] == "Text 30\nBuy our book!\nRead on." and found[36].startswith("Text 33\n")
+
+
 def test_text_behind_a_deep_nest_stays_in_its_article():
     nest = "<div>" * 150 + "deep" + "</div>" * 150
     blocks = page_wrappers.read_page(f"<div><article>{nest}<p>behind</p></article><article><p>end</p></article></div>")[1]
