@@ -94,3 +94,9 @@ def rules() -> list[Rule]:
             whole = name if name == "unlicense" else f"{name} licen[cs]e"
             found.append(Rule(keyword, 3, label, f"^{whole}d?\\b"))
     return found
+
+
+def any_needed() -> str:
+    """A regular expression that finds something in every text that a rule matches."""
+    versioned = {name for _, names, versions in LICENSES for name in names if versions}
+    return rf"\b(?:{'|'.join(sorted({'licen[cs]e', 'unlicense', *versioned}))})"

@@ -1,6 +1,6 @@
 """License mentions in texts, by ordered signature rules on Spark columns only.
 
-A text that has none of the words a license mention needs is done after that
+A text that has none of the phrases that the rules need is done after that
 test. In the others each word that can begin a signature is looked at with the
 words behind it: the rules of that word are tried in order of priority, and the
 first that matches gives a detection. A detection inside the span of another of
@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.license_rules import LONGEST, rules
+from orderlake.llm.license_rules import LONGEST, any_needed, rules
 
 # Phrases that are always reported, whatever the rules make of their surroundings.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-_PREFILTER = "licen[cs]e|gpl|gfdl|mpl|epl|cddl|cpl|odbl|busl|eupl|cc0|cc by|creative commons"
 _NO_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
@@ -64,7 +63,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     first_words = sorted({rule.keyword for rule in rules()})
     plain = F.trim(F.lower(F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), _NO_WORD, " ")))
     texts = docs.select(F.col(id_col).alias("id"), plain.alias("plain"))
-    words = F.when(F.col("plain").rlike(_PREFILTER), F.split("plain", " "))
+    words = F.when(F.col("plain").rlike(any_needed()), F.split("plain", " "))
     read = texts.select("id", _word_count(F.col("plain")).cast("long").alias("n_words"), words.alias("words"))
 
     def look(i: Column) -> Column:

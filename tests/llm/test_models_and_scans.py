@@ -86,6 +86,11 @@ def test_the_most_specific_license_wins(spark):
     assert license_scan.scan_licenses(odd_documents(spark).limit(0)).count() == 0
 
 
+def test_a_version_behind_a_name_is_enough(spark):
+    found = license_scan.scan_licenses(spark.createDataFrame([(1, "Apache-2.0"), (2, "WTFPL 2")], "doc_id long, text string"))
+    assert {r.labels for r in found.collect()} == {"apache-2.0", "wtfpl-2"}
+
+
 def page(body):
     return f"<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head><body>{body}</body></html>"
 
