@@ -2,17 +2,19 @@
 
 A text that has none of the phrases that the rules need is done after that
 test. In the others each word that can begin a signature is looked at with the
-words behind it: the rules of that word are tried in order of priority, and the
+words around it: the rules of that word are tried in order of priority, and the
 first that matches gives a detection. A detection inside the span of another of
 the same or higher priority is dropped.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.license_rules import LONGEST, any_needed, rules
+from orderlake.llm.license_rules import BEFORE, LONGEST, any_needed, rules
 
 # Phrases that are always reported, whatever the rules make of their surroundings.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -23,11 +25,10 @@ def _rule_table() -> Column:
     """Rules by the word they begin with, as a constant map."""
     by_word: dict[str, list] = {}
     for rule in sorted(rules(), key=lambda rule: rule.priority):
-        entry = F.struct(
-            F.lit(rule.priority).alias("priority"), F.lit(rule.label).alias("label"), F.lit(rule.pattern).alias("pattern")
-        )
+        entry = {"priority": rule.priority, "label": rule.label, "pattern": rule.pattern, "before": rule.before}
         by_word.setdefault(rule.keyword, []).append(entry)
-    return F.create_map(*(x for word, found in by_word.items() for x in (F.lit(word), F.array(*found))))
+    kind = "map<string, array<struct<priority: int, label: string, pattern: string, before: string>>>"
+    return F.from_json(F.lit(json.dumps(by_word)), kind)
 
 
 def _starts(words: Column, phrase: str) -> Column:
@@ -54,8 +55,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Columns: the id; ``n_words``; ``n_base``, the number of places of the phrases in
     ``PHRASES``, with ``first_word`` and ``last_word``, their smallest and largest
     start (null without any); ``base_labels`` and ``labels``, sorted, distinct and
-    joined by commas (empty without any); ``score``, 1 for a phrase or a mention with
-    its version, 0.7 for a name alone, 0 for none; and ``detections`` with label,
+    joined by commas (empty without any); ``score``, 1 for a phrase, a sentence of a
+    license text or a mention with its version, 0.7 for a name alone, 0 for none; and ``detections`` with label,
     first word and word behind the last. Words are runs of digits, letters and other
     non-ASCII characters. Null counts as empty; repeated rows give equal results.
     """
@@ -68,7 +69,11 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     def look(i: Column) -> Column:
         ahead = F.array_join(F.slice("words", i + 1, LONGEST), " ")
-        tried = F.filter(F.element_at(table, F.get("words", i)), lambda r: F.regexp_like(ahead, r["pattern"]))
+        behind = F.array_join(F.slice("words", F.greatest(i - BEFORE, F.lit(0)) + 1, F.least(i, F.lit(BEFORE))), " ")
+        tried = F.filter(
+            F.element_at(table, F.get("words", i)),
+            lambda r: F.regexp_like(ahead, r["pattern"]) & ((r["before"] == "") | F.regexp_like(behind, r["before"])),
+        )
         rule = F.get(tried, 0)
         end = i + _word_count(F.regexp_substr(ahead, rule["pattern"]))
         return F.struct(i.alias("start"), end.alias("end"), rule["priority"].alias("priority"), rule["label"].alias("label"))

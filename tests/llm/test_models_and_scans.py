@@ -5,7 +5,7 @@ import re
 import numpy as np
 
 from orderlake.llm import language_mixture, license_scan, page_wrappers, permutation_index, queries, toxicity
-from orderlake.llm.license_rules import rules
+from orderlake.llm.license_rules import any_needed, rules
 from tests.llm.helpers import folder, odd_documents
 
 
@@ -77,7 +77,7 @@ def test_the_most_specific_license_wins(spark):
     }
     rows = license_scan.scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
     found = {r.doc_id: r for r in rows.collect()}
-    assert found[1].labels == "apache,apache-2.0,gpl-3-or-later"
+    assert found[1].labels == "apache,apache-2.0,bsd-3-clause,gpl-3-or-later"
     assert found[2].labels == "gpl,gpl-2-only" and found[2].n_base == 1 and found[2].first_word == 1
     assert found[3].labels == "" and found[3].score == 0
     assert found[4].labels == "cc-by-sa-4.0,mpl"
@@ -86,6 +86,42 @@ def test_the_most_specific_license_wins(spark):
     assert license_scan.scan_licenses(odd_documents(spark).limit(0)).count() == 0
 
 
+def test_licenses_named_in_notices_and_by_their_text(spark):
+    texts = {
+        "SPDX-License-Identifier: MIT": "mit",
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": "apache-2.0,mit",
+        "This tool is licensed under MIT.": "mit",
+        "License: ISC": "isc",
+        "GPLv3": "gpl-3",
+        "GPL as published by the Free Software Foundation; either version 3": "gpl-3",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either"
+        " version 2.1 of the License, or (at your option) any later version.": "gpl,lgpl-2.1-or-later",
+        "version 2 of the GNU General Public License": "gpl,gpl-2",
+        "Permission is hereby granted, free of charge, to any person": "mit",
+        "Redistributions of source code must retain the above copyright notice": "bsd",
+        "He read the license. Boost the engine, mit Hund, released under pressure.": "",
+    }
+    rows = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = {r.doc_id: r.labels for r in rows.collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
+def shortest(pattern):
+    """A text that the pattern matches, without its optional parts."""
+    pattern = re.sub(r"\(\?<!.*?\) \)|\(\?! \\d\)|\^|\$|\\b", "", pattern.replace("[^ ]+", "x").replace("[cs]", "s"))
+    while "(" in pattern:
+        pattern = re.sub(r"\(\?:([^()]*)\)(\?|\{1,\d+\})?", lambda m: "" if m[2] == "?" else m[1].split("|")[0], pattern)
+    return re.sub(r".\?", "", pattern)
+
+
+def test_every_rule_finds_a_text_of_nothing_but_its_mention(spark):
+    texts = [f"{shortest(rule.before)} {shortest(rule.pattern)}".strip() for rule in rules()]
+    for rule, text in zip(rules(), texts, strict=True):
+        assert re.search(any_needed(), text), (rule, text)
+    rows = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [texts[r.doc_id] for r in rows.collect() if not r.detections] == []
+
+
 def test_a_version_behind_a_name_is_enough(spark):
     found = license_scan.scan_licenses(spark.createDataFrame([(1, "Apache-2.0"), (2, "WTFPL 2")], "doc_id long, text string"))
     assert {r.labels for r in found.collect()} == {"apache-2.0", "wtfpl-2"}
