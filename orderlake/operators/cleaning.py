@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.parsing import parse_date, parse_double, parse_int
-from orderlake.sources.feeds import FEEDS, LINEAGE_COLUMNS
+from orderlake.sources.feeds import FEEDS, LINEAGE_COLUMNS, other_columns
 
 # Target types of the typed columns, per feed.
 HEADER_TYPES = {
@@ -109,11 +109,11 @@ def dedupe_feed(landed: DataFrame, feed_name: str) -> DataFrame:
     Lineage columns are left out of the tie-break: within the copies of a
     key from one export file, ``source_file`` equals that file and
     ``ingestion_timestamp`` is one run's instant, so they never decide.
+    Columns that exports have gained come last: they only choose between copies
+    that agree in all others.
     """
     feed = FEEDS[feed_name]
-    content = [
-        c for c in landed.columns if c not in feed.key and c != "feed_file" and c not in LINEAGE_COLUMNS
-    ]
+    content = [*feed.content_columns, *other_columns(landed.columns, feed)]
     return dedupe(landed, feed.key, survivor_order(content))
 
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.sources.feeds import FEEDS, other_columns
+
 HEADER_COLUMNS = [
     "order_id",
     "customer_id",
@@ -32,16 +36,39 @@ LINE_COLUMNS = [
 FACT_COLUMNS = HEADER_COLUMNS + LINE_COLUMNS
 
 
+def fact_names(header_columns: Sequence[str], line_columns: Sequence[str]) -> tuple[dict[str, str], dict[str, str]]:
+    """Names in the fact of the columns that header and line exports have gained.
+
+    They keep their own names. One that is taken gets ``header_`` or ``line_`` in front.
+    """
+    taken = {c.lower() for c in FACT_COLUMNS}
+
+    def place(columns: Sequence[str], feed: str, prefix: str) -> dict[str, str]:
+        names = {}
+        for column in other_columns(columns, FEEDS[feed]):
+            name = column
+            while name.lower() in taken:
+                name = prefix + name
+            taken.add(name.lower())
+            names[column] = name
+        return names
+
+    return place(header_columns, "orders_header", "header_"), place(line_columns, "orders_detail", "line_")
+
+
 def fact_order_line(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Surviving headers left-joined to their surviving lines on ``order_id``.
 
     A header without lines keeps one row with NULL line columns; lines whose
     order has no surviving header drop out; a NULL order id matches nothing.
+    Columns that the exports have gained follow the known ones (``fact_names``).
     Both inputs are large, so this is a shuffle (sort-merge) join on
     ``order_id``, whose partitioning the order-grain aggregate reuses.
     """
-    right = lines.withColumnRenamed("feed_file", "line_feed_file")
-    return headers.join(right, on="order_id", how="left").select(*FACT_COLUMNS)
+    of_headers, of_lines = fact_names(headers.columns, lines.columns)
+    left = headers.withColumnsRenamed(of_headers)
+    right = lines.withColumnsRenamed({"feed_file": "line_feed_file", **of_lines})
+    return left.join(right, on="order_id", how="left").select(*FACT_COLUMNS, *of_headers.values(), *of_lines.values())
 
 
 def order_grain(fact: DataFrame) -> DataFrame:

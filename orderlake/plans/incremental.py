@@ -1,20 +1,19 @@
 """Incremental landing and merges into the tables that a full refresh stores.
 
-Landing: new export files are appended to the feed's bronze table. The rows
-that the table already holds of a file say whether it was landed, so running
-again after a stop neither repeats nor loses rows.
+Landing appends new export files to the feed's bronze table. Merging takes the
+files that silver does not hold yet. A journal records both, so a run after a stop
+neither repeats nor loses rows, and a run also merges what an earlier one landed.
 
-Orders: bronze keeps every copy of every order, so a batch takes the landed
-rows of its own orders, chooses their survivors anew and replaces these orders
-in the fact. The fact is partitioned by the month under which an order was
-first stored. A correction of the order's date does not move it, and a batch
-rewrites only the months that hold its orders.
+Orders: the stored fact has the surviving copy of every order and line, so new
+copies compete with those alone. The fact is partitioned by the month under which
+an order was first stored. A correction of the order's date does not move it, an
+index tells the month of each order, and a merge reads and rewrites only the months
+that hold its orders.
 
 Dimensions: the survivor rule is a total order, so the survivors of the stored
 rows and a batch are those of all rows seen, in any grouping of batches.
 
-A run that dies while Spark replaces files can leave a silver table incomplete;
-``medallion.silver_from_bronze`` builds it again from bronze.
+A silver table whose replacement was cut short is built again from bronze.
 """
 
 from __future__ import annotations
@@ -28,7 +27,8 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import cleaning, modeling
 from orderlake.plans import medallion
-from orderlake.sources.feeds import FEEDS, land
+from orderlake.sources.feeds import FEEDS, land, other_columns, with_feed_columns
+from orderlake.sources.journal import INDEXED, LANDED, MERGED, REPLACED, REPLACING, Journal
 from orderlake.sources.storage import Warehouse, reliable_checkpoint, run_instant, stored_table
 
 BUCKET = "_bucket"
@@ -53,6 +53,20 @@ def _matching(rows: DataFrame, keys: DataFrame, column: str, how: str = "left_se
     return rows.join(wanted, F.col(column).eqNullSafe(F.col("_wanted")), how)
 
 
+def _of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows of the export files listed, read only from where such file names can be.
+
+    A landing run adds its files together, so the range of their names lets the
+    Parquet reader skip what other runs have landed.
+    """
+    first, last, unnamed = files.agg(
+        F.min("feed_file"), F.max("feed_file"), F.bool_or(F.col("feed_file").isNull())
+    ).first()
+    if not unnamed:
+        rows = rows.filter(F.col("feed_file").between(first or "", last or ""))
+    return _matching(rows, files, "feed_file")
+
+
 # Landing by file ----------------------------------------------------------
 
 
@@ -65,109 +79,198 @@ def land_new_files(
 ) -> None:
     """Append the raw rows of export files that bronze does not hold yet.
 
-    ``arrived`` has whole export files. A file with fewer rows in bronze than it
-    has itself was begun by a run that stopped; only its missing rows are added.
+    ``arrived`` has whole export files. The journal names the files that were
+    landed. Any other is looked up in bronze, as a run that stopped may have begun
+    it; then only its missing rows are added.
     """
     at = ingested_at or run_instant()
+    journal = Journal(spark, warehouse)
     path = warehouse.path(medallion.BRONZE, feed)
-    stored = stored_table(spark, path)
-    if stored is None:
-        land(arrived, at).write.mode("append").parquet(path)
-        return
     offered = arrived.groupBy("feed_file").agg(F.count("*").alias("rows"))
-    landed = stored.groupBy(F.col("feed_file").alias("_file")).agg(F.count("*").alias("landed"))
-    state = offered.join(landed, F.col("feed_file").eqNullSafe(F.col("_file")), "left")
-    # One row per file, fixed before anything is written.
+    landed = journal.files(LANDED, feed).select(F.col("feed_file").alias("_file"), F.col("rows").alias("_landed"))
     unfinished = reliable_checkpoint(
-        state.select("feed_file", "rows", F.coalesce("landed", F.lit(0)).alias("landed")).filter("landed < rows")
+        offered.join(landed, F.col("feed_file").eqNullSafe(F.col("_file")), "left")
+        .filter("_landed IS NULL OR _landed < rows")
+        .select(F.lit(feed).alias("table_name"), "feed_file", "rows")
     )
-    if unfinished.isEmpty():
+    stored = stored_table(spark, path)
+    if stored is None:
+        land(arrived, at).write.mode("append").parquet(path)
+    elif unfinished.isEmpty():
         return
-    missing = _matching(arrived, unfinished.filter("landed = 0"), "feed_file")
-    begun = unfinished.filter("landed > 0")
-    if not begun.isEmpty():
-        there = _matching(stored.select(arrived.columns), begun, "feed_file")
-        missing = missing.unionByName(_matching(arrived, begun, "feed_file").exceptAll(there))
-    land(missing, at).write.mode("append").parquet(path)
-
-
-def landed_file_counts(spark: SparkSession, warehouse: Warehouse, feeds: Sequence[str]) -> DataFrame:
-    """Rows landed per (table, export file)."""
-    parts = [
-        warehouse.read(spark, medallion.BRONZE, f)
-        .groupBy("feed_file")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(f).alias("table_name"), "feed_file", "rows")
-        for f in feeds
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    else:
+        there = reliable_checkpoint(_of_files(stored.select("feed_file"), unfinished).distinct())
+        missing = _matching(_matching(arrived, unfinished, "feed_file"), there, "feed_file", "left_anti")
+        if not there.isEmpty():
+            begun = with_feed_columns(_of_files(stored, there), FEEDS[feed])
+            new = _matching(arrived, there, "feed_file")
+            both = new.unionByName(begun.limit(0), allowMissingColumns=True)
+            begun = both.limit(0).unionByName(begun, allowMissingColumns=True)
+            missing = missing.unionByName(both.exceptAll(begun), allowMissingColumns=True)
+        land(missing, at).write.mode("append").parquet(path)
+    journal.note_files(LANDED, unfinished)
 
 
 # Merging into silver ------------------------------------------------------
 
+# Kept beside the fact for merges: the partition of every order, and valid lines
+# whose order has no header yet, as landed.
+ORDER_INDEX = "order_index"
+WAITING_LINES = "waiting_lines"
+
+
+def _index_fact(spark: SparkSession, warehouse: Warehouse, stored: DataFrame) -> None:
+    """List the month of every stored order and the lines that wait for a header."""
+    orders = stored.groupBy("order_id").agg(F.min(medallion.FIRST_MONTH).alias(medallion.FIRST_MONTH))
+    warehouse.write(orders, medallion.SILVER, ORDER_INDEX)
+    lines = warehouse.read(spark, medallion.BRONZE, "orders_detail").filter(cleaning.line_is_valid())
+    waiting = lines.join(orders.select("order_id"), "order_id", "left_anti").filter("order_id IS NOT NULL")
+    warehouse.write(waiting, medallion.SILVER, WAITING_LINES)
+    Journal(spark, warehouse).note(INDEXED, "fact_order_line")
+
+
+def _preferred(new: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The survivors among new and stored typed rows.
+
+    Of two copies from one export file the new one is right, as it was chosen
+    among all rows of that file.
+    """
+    rows = new.withColumn("_stored", F.lit(1)).unionByName(stored.withColumn("_stored", F.lit(2)), allowMissingColumns=True)
+    return cleaning.dedupe(rows, key, [F.col("feed_file").desc_nulls_last(), F.col("_stored")]).drop("_stored")
+
+
+def merge_landed_orders(spark: SparkSession, warehouse: Warehouse) -> None:
+    """Bring the stored fact and the calendar up to date with all landed header and line files.
+
+    Only the rows of unmerged files are read from bronze, and only the months that
+    hold their orders from the fact: the stored copy of an order is its survivor so
+    far, and the order index tells its month. Invalid copies never displace a valid
+    one, and lines whose header has not arrived wait until it does.
+
+    The fact is built from all of bronze if there is none yet, if a run stopped
+    while it was being replaced, or if the name of a stored column changes.
+    """
+    journal = Journal(spark, warehouse)
+    bronze = {feed: warehouse.read(spark, medallion.BRONZE, feed) for feed in medallion.SOURCES["fact_order_line"]}
+    of_headers, of_lines = modeling.fact_names(bronze["orders_header"].columns, bronze["orders_detail"].columns)
+    path = warehouse.path(medallion.SILVER, "fact_order_line")
+    stored = stored_table(spark, path)
+    renamed = {name for column, name in {**of_headers, **of_lines}.items() if name != column}
+    if stored is None or not journal.is_whole("fact_order_line") or renamed - set(stored.columns):
+        medallion.rebuild_silver(spark, warehouse, ["fact_order_line", "dim_date"])
+        return
+    files = {feed: reliable_checkpoint(journal.unmerged(feed)) for feed in bronze}
+    if all(f.isEmpty() for f in files.values()):
+        return
+    if not journal.is_indexed("fact_order_line"):
+        _index_fact(spark, warehouse, stored)
+    month = medallion.FIRST_MONTH
+    headers = _of_files(bronze["orders_header"], files["orders_header"]).filter(cleaning.header_is_valid())
+    lines = _of_files(bronze["orders_detail"], files["orders_detail"]).filter(cleaning.line_is_valid())
+    orders = reliable_checkpoint(headers.select("order_id").union(lines.select("order_id")).distinct())
+    index = warehouse.read(spark, medallion.SILVER, ORDER_INDEX)
+    known = reliable_checkpoint(_matching(index, orders, "order_id").groupBy("order_id").agg(F.min(month).alias(month)))
+    # As literals, so that only these months are read; their number is bounded by the calendar.
+    months = [row[0] for row in known.select(month).distinct().collect()]
+    old = _matching(stored.filter(F.col(month).isin(months)), orders, "order_id")
+
+    old_headers = old.select(*modeling.HEADER_COLUMNS, *(n for n in of_headers.values() if n in old.columns))
+    old_headers = old_headers.dropDuplicates(["order_id"]).withColumnsRenamed({n: c for c, n in of_headers.items()})
+    line_columns = ["order_id", *modeling.LINE_COLUMNS, *(n for n in of_lines.values() if n in old.columns)]
+    old_lines = old.filter("qty_units IS NOT NULL").select(*line_columns).withColumnsRenamed(
+        {"line_feed_file": "feed_file", **{n: c for c, n in of_lines.items()}}
+    )
+    waiting = _matching(warehouse.read(spark, medallion.SILVER, WAITING_LINES), orders, "order_id")
+    waiting = _matching(waiting, known, "order_id", "left_anti")
+    new_headers = cleaning.dedup_order_headers(headers)
+    new_lines = cleaning.dedup_order_lines(lines.unionByName(waiting, allowMissingColumns=True))
+    survivors = reliable_checkpoint(_preferred(new_headers, old_headers, ["order_id"]))
+    fact = modeling.fact_order_line(survivors, _preferred(new_lines, old_lines, ["order_id", "line_id"]))
+    first = known.select(F.col("order_id").alias("_known"), F.col(month).alias("_month"))
+    fact = reliable_checkpoint(
+        medallion.with_first_month(fact)
+        .join(first, F.col("order_id").eqNullSafe(F.col("_known")), "left")
+        .withColumn(month, F.coalesce("_month", month))
+        .drop("_known", "_month")
+    )
+    months = [row[0] for row in fact.select(month).distinct().collect()]
+    others = _matching(stored.filter(F.col(month).isin(months)), orders, "order_id", "left_anti")
+    replaced = reliable_checkpoint(fact.unionByName(others, allowMissingColumns=True))
+
+    # What is added twice by a run that stops and is repeated does no harm in these two.
+    unmatched = lines.filter("order_id IS NOT NULL").join(survivors.select("order_id"), "order_id", "left_anti")
+    unmatched.write.mode("append").parquet(warehouse.path(medallion.SILVER, WAITING_LINES))
+    added = _matching(fact.select("order_id", month).distinct(), known, "order_id", "left_anti")
+    added.write.mode("append").parquet(warehouse.path(medallion.SILVER, ORDER_INDEX))
+    journal.note(REPLACING, "fact_order_line")
+    _write_partitions(replaced, path, month)
+    journal.note(REPLACED, "fact_order_line")
+    medallion.store_calendar(spark, warehouse)
+    for merged in files.values():
+        journal.note_files(MERGED, merged)
+
 
 def merge_order_batch(
     spark: SparkSession, warehouse: Warehouse, headers: DataFrame, lines: DataFrame
 ) -> None:
     """Land newly arrived header and line files and bring the stored fact up to date.
 
-    Invalid copies never displace a valid one, and lines whose header has not
-    arrived wait in bronze until it does. Applying a batch again changes nothing.
-    The calendar follows the fact.
+    Files that an earlier run landed without merging them are merged as well.
+    Applying a batch again changes nothing.
     """
     at = run_instant()
     land_new_files(spark, warehouse, "orders_header", headers, at)
     land_new_files(spark, warehouse, "orders_detail", lines, at)
-    orders = reliable_checkpoint(headers.select("order_id").union(lines.select("order_id")).distinct())
-    landed = {
-        feed: _matching(warehouse.read(spark, medallion.BRONZE, feed), orders, "order_id")
-        for feed in ("orders_header", "orders_detail")
-    }
-    fact = medallion.with_first_month(
-        modeling.fact_order_line(
-            cleaning.dedup_order_headers(landed["orders_header"]),
-            cleaning.dedup_order_lines(landed["orders_detail"]),
-        )
-    )
-    path = warehouse.path(medallion.SILVER, "fact_order_line")
-    stored = stored_table(spark, path)
-    if stored is not None:
-        month = medallion.FIRST_MONTH
-        known = _matching(stored.select("order_id", month), orders, "order_id")
-        known = known.groupBy(F.col("order_id").alias("_known")).agg(F.min(month).alias("_month"))
-        fact = reliable_checkpoint(
-            fact.join(known, F.col("order_id").eqNullSafe(F.col("_known")), "left")
-            .withColumn(month, F.coalesce("_month", month))
-            .drop("_known", "_month")
-        )
-        # As literals, so that only these months are read; their number is bounded by the calendar.
-        months = [row[0] for row in fact.select(month).distinct().collect()]
-        others = _matching(stored.filter(F.col(month).isin(months)), orders, "order_id", "left_anti")
-        fact = reliable_checkpoint(others.unionByName(fact))
-    _write_partitions(fact, path, medallion.FIRST_MONTH)
-    if stored_table(spark, path) is not None:
-        medallion.store_calendar(spark, warehouse)
+    merge_landed_orders(spark, warehouse)
 
 
-def merge_dimension_batch(spark: SparkSession, warehouse: Warehouse, feed: str, arrived: DataFrame) -> None:
-    """Land newly arrived files of ``customers`` or ``products`` and merge them into the dimension.
+def merge_landed_dimension(spark: SparkSession, warehouse: Warehouse, feed: str) -> None:
+    """Bring ``dim_customer`` or ``dim_product`` up to date with all landed files of its feed.
 
     A copy replaces the stored row if the survivor rule prefers it. Between equal
-    copies the one landed first stays, so applying a batch again changes nothing.
+    copies the one landed first stays.
     """
-    at = run_instant()
-    land_new_files(spark, warehouse, feed, arrived, at)
-    stored = stored_table(spark, warehouse.path(medallion.SILVER, DIMENSIONS[feed]))
-    if stored is None:
-        rows = warehouse.read(spark, medallion.BRONZE, feed)
-    else:
-        rows = stored.unionByName(land(arrived, at))
-    order = [*cleaning.survivor_order(FEEDS[feed].content_columns), F.col("ingestion_timestamp")]
+    table = DIMENSIONS[feed]
+    journal = Journal(spark, warehouse)
+    stored = stored_table(spark, warehouse.path(medallion.SILVER, table))
+    if stored is None or not journal.is_whole(table):
+        medallion.rebuild_silver(spark, warehouse, [table])
+        return
+    files = reliable_checkpoint(journal.unmerged(feed))
+    if files.isEmpty():
+        return
+    landed = _of_files(warehouse.read(spark, medallion.BRONZE, feed), files)
+    rows = stored.unionByName(landed, allowMissingColumns=True)
+    content = [*FEEDS[feed].content_columns, *other_columns(rows.columns, FEEDS[feed])]
+    order = [*cleaning.survivor_order(content), F.col("ingestion_timestamp")]
     merged = reliable_checkpoint(cleaning.dedupe(rows, FEEDS[feed].key, order))
-    warehouse.write(merged, medallion.SILVER, DIMENSIONS[feed])
+    journal.note(REPLACING, table)
+    warehouse.write(merged, medallion.SILVER, table)
+    journal.note(REPLACED, table)
+    journal.note_files(MERGED, files)
+
+
+def merge_dimension_batch(spark: SparkSession, warehouse: Warehouse, feed: str, arrived: DataFrame) -> None:
+    """Land newly arrived files of ``customers`` or ``products`` and merge them into the dimension."""
+    land_new_files(spark, warehouse, feed, arrived)
+    merge_landed_dimension(spark, warehouse, feed)
+
+
+def refresh_with_new_files(spark: SparkSession, warehouse: Warehouse, arrived: dict[str, DataFrame]) -> None:
+    """Take new export files through bronze, silver and gold; the regular run after a first full load.
+
+    ``arrived`` has the rows of whole export files by feed; a feed without new files
+    may be left out. All nine tables end as one full refresh over all files would
+    leave them. A run that stopped after any step is made good by the next one,
+    whether it is offered the same files or others.
+    """
+    at = run_instant()
+    for feed, rows in arrived.items():
+        land_new_files(spark, warehouse, feed, rows, at)
+    merge_landed_orders(spark, warehouse)
+    for feed in DIMENSIONS:
+        merge_landed_dimension(spark, warehouse, feed)
+    medallion.gold_from_silver(spark, warehouse)
 
 
 # Survivors as the state of streams ----------------------------------------

@@ -59,14 +59,18 @@ def run_instant() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+def stored_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing is there yet.
 
+    Files may have different columns; each column is NULL where a file lacks it.
+    With a ``schema`` Spark need not look into the files for their columns.
+
     Any other failure to read is raised: taking it for a missing table would
     let a merge replace stored rows with only the new ones.
     """
     try:
-        return spark.read.parquet(path)
+        reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
+        return reader.parquet(path)
     except AnalysisException as error:
         # A partitioned table written without rows is a folder without data files.
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
@@ -103,7 +107,8 @@ class Warehouse:
         return path
 
     def read(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
-        return spark.read.parquet(self.path(layer, table))
+        """A stored table; a column is NULL in the files that lack it."""
+        return spark.read.option("mergeSchema", True).parquet(self.path(layer, table))
 
     def exists(self, spark: SparkSession, layer: str, table: str) -> bool:
         return stored_table(spark, self.path(layer, table)) is not None

@@ -9,6 +9,9 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from orderlake.plans import medallion
+from orderlake.sources.feeds import FEEDS
+
 FEED_TABLES = ("orders_header", "orders_detail", "customers", "products")
 
 
@@ -73,5 +76,16 @@ def assert_matches(result: DataFrame, source_dir: str, sql: str) -> int:
     return len(got)
 
 
+def table_rows(spark, warehouse) -> dict[str, list[str]]:
+    """Rows of all nine stored tables, without the time they were landed."""
+    names = [(medallion.BRONZE, feed) for feed in FEEDS]
+    names += [(medallion.SILVER, table) for table in medallion.SILVER_TABLES] + [(medallion.GOLD, "dim_features")]
+    out = {}
+    for layer, name in names:
+        df = warehouse.read(spark, layer, name).drop("ingestion_timestamp", medallion.FIRST_MONTH)
+        out[name] = sorted(map(str, df.select(sorted(df.columns)).collect()))
+    return out
+
+
 def rows_as_frame(result: DataFrame) -> pd.DataFrame:
     return result.toPandas()

@@ -14,6 +14,7 @@ from orderlake.plans import incremental, medallion
 from orderlake.sources.feeds import FEEDS, land
 from orderlake.sources.storage import Warehouse, stored_table
 from orderlake.streaming import feeds as streams
+from tests.compare import table_rows
 
 AT = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
 
@@ -88,7 +89,7 @@ def test_landing_by_file_resumes_after_a_stop_without_loss_or_duplication(spark,
     incremental.land_new_files(spark, wh, "orders_header", first)
     incremental.land_new_files(spark, wh, "orders_header", h)
     incremental.land_new_files(spark, wh, "orders_header", h)
-    counts = {r.feed_file: r.rows for r in incremental.landed_file_counts(spark, wh, ["orders_header"]).collect()}
+    counts = {r.feed_file: r.rows for r in medallion.landed_file_counts(spark, wh, ["orders_header"]).collect()}
     assert counts == {"orders_header_20240304_001.csv": 3, "orders_header_20240311_001.csv": 4}
 
 
@@ -103,16 +104,6 @@ def test_landing_completes_a_file_that_a_stopped_run_left_half_written(spark, wh
     assert sorted(map(str, landed.select(h.columns).collect())) == sorted(map(str, h.collect()))
 
 
-def _tables(spark, wh):
-    """Rows of every stored table, without the time they were landed."""
-    names = [("bronze", f) for f in FEEDS] + [("silver", t) for t in medallion.SILVER_TABLES] + [("gold", "dim_features")]
-    out = {}
-    for layer, name in names:
-        df = wh.read(spark, layer, name).drop("ingestion_timestamp", medallion.FIRST_MONTH)
-        out[name] = sorted(map(str, df.select(sorted(df.columns)).collect()))
-    return out
-
-
 def test_merging_later_files_after_a_full_refresh_equals_one_full_refresh(spark, wh):
     raw = {"orders_header": _rows(spark, "orders_header", HEADERS), "orders_detail": _rows(spark, "orders_detail", LINES)}
     # Customer and product rows made up for the test.
@@ -136,7 +127,86 @@ def test_merging_later_files_after_a_full_refresh_equals_one_full_refresh(spark,
         for feed in incremental.DIMENSIONS:
             incremental.merge_dimension_batch(spark, grown, feed, late[feed])
         medallion.gold_from_silver(spark, grown)
-    assert _tables(spark, grown) == _tables(spark, whole)
+    assert table_rows(spark, grown) == table_rows(spark, whole)
+
+
+def test_a_run_stopped_after_any_step_is_made_good_by_the_next_week(spark, wh, monkeypatch):
+    files = ["20240304", "20240311", "20240318"]
+    # A third week made up for the test: one new order, one late line.
+    headers = {**HEADERS, "orders_header_20240318_001.csv": [("O5", "C1", "2024-03-12", "tradicional", "0", "5", "6")]}
+    lines = {**LINES, "orders_detail_20240318_001.csv": [("O4", "1", "P9", "te", "1", "12", "0", "0", "12", "12")]}
+    raw = {
+        "orders_header": _rows(spark, "orders_header", headers),
+        "orders_detail": _rows(spark, "orders_detail", lines),
+        "customers": spark.createDataFrame([(f"C{d}", "Ana", f"customers_{d}.csv") for d in files], FEEDS["customers"].schema),
+        "products": spark.createDataFrame([("P1", "Te", "products_20240304.csv")], FEEDS["products"].schema),
+    }
+    for feed, df in raw.items():
+        df.write.parquet(f"{wh.root}/in/{feed}.parquet")
+    whole = Warehouse(f"{wh.root}/whole")
+    medallion.full_refresh(spark, f"{wh.root}/in", warehouse=whole)
+    expected = table_rows(spark, whole)
+
+    def week(k):
+        new = {feed: df.filter(F.col("feed_file").contains(files[k])) for feed, df in raw.items()}
+        return {feed: df for feed, df in new.items() if not df.isEmpty()}
+
+    class Stop(Exception):
+        pass
+
+    def stop(*_):
+        raise Stop
+
+    steps = [
+        (incremental, "merge_landed_orders"),      # landed, nothing merged
+        (incremental, "_write_partitions"),        # the fact is being replaced
+        (medallion, "store_calendar"),             # the fact is new, the calendar is not
+    ]
+    for number, (module, step) in enumerate(steps):
+        grown = Warehouse(f"{wh.root}/stopped-{number}")
+        incremental.refresh_with_new_files(spark, grown, week(0))
+        with monkeypatch.context() as patch:
+            patch.setattr(module, step, stop)
+            with pytest.raises(Stop):
+                incremental.refresh_with_new_files(spark, grown, week(1))
+        incremental.refresh_with_new_files(spark, grown, week(2))
+        assert table_rows(spark, grown) == expected, step
+
+
+def test_a_merge_reads_neither_older_landed_files_nor_other_months(spark, wh, monkeypatch):
+    def rows(feed, drop, data):
+        return spark.createDataFrame([r + (f"{feed}_{drop}_001.csv",) for r in data], FEEDS[feed].schema)
+
+    def header(order, day):
+        return (order, "C1", day, "tradicional", "0", "10", "12")
+
+    def line(order, number):
+        return (order, number, "P1", "te", "1", "10", "0", "0", "10", "10")
+
+    first = [header("A", "2024-01-05"), header("B", "2024-02-05")]
+    incremental.merge_order_batch(
+        spark, wh, rows("orders_header", "20240212", first),
+        rows("orders_detail", "20240212", [line("A", "1"), line("B", "1"), line("C", "1")]),
+    )
+    late = rows("orders_header", "20240219", [header("D", "2024-02-15")]), rows("orders_detail", "20240219", [])
+    incremental.merge_order_batch(spark, wh, *late)  # lists the stored orders in the index
+    # What later merges must not read is made unreadable, its file lengths and schemas kept.
+    unread = [*Path(wh.path("bronze", "orders_detail")).glob("*.parquet"), *Path(wh.path("bronze", "orders_header")).glob("*.parquet")]
+    unread += Path(wh.path("silver", "fact_order_line")).glob("first_month=202401/*.parquet")
+    for file in unread:
+        data = file.read_bytes()
+        footer = int.from_bytes(data[-8:-4], "little") + 8
+        file.write_bytes(b"PAR1" + bytes(len(data) - footer - 4) + data[-footer:])
+        Path(f"{file.parent}/.{file.name}.crc").unlink()
+    monkeypatch.setattr(medallion, "store_calendar", lambda *_: None)  # reads the dates of all months
+    incremental.merge_order_batch(
+        spark, wh, rows("orders_header", "20240226", [header("C", "2024-02-20"), header("B", "2024-02-06")]),
+        rows("orders_detail", "20240226", [line("B", "2")]),
+    )
+    got = stored_table(spark, wh.path("silver", "fact_order_line")).filter("first_month = 202402")
+    assert {(r.order_id, r.line_id, str(r.order_date)) for r in got.collect()} == {
+        ("B", "1", "2024-02-06"), ("B", "2", "2024-02-06"), ("C", "1", "2024-02-20"), ("D", None, "2024-02-15")
+    }
 
 
 def test_a_batch_leaves_the_files_of_other_months_alone(spark, wh):

@@ -9,9 +9,11 @@ from pathlib import Path
 import pytest
 
 from orderlake.operators import analytics, modeling
-from orderlake.plans import medallion
+from orderlake.plans import incremental, medallion
 from orderlake.plans.layers import Layers
+from orderlake.sources.feeds import FEEDS, read_feed_csv
 from orderlake.sources.storage import Warehouse
+from tests.compare import table_rows
 
 # Export files made up for the test; every row pins down one rule.
 FILES = {
@@ -127,13 +129,49 @@ def test_a_missing_feed_fails_before_anything_is_written(spark, exports, fresh_r
     assert not Warehouse(fresh_root).exists(spark, "bronze", "orders_header")
 
 
-def test_reordered_columns_in_an_export_file_fail_the_read(spark, fresh_root):
-    folder = Path(tempfile.mkdtemp(prefix="orderlake-reordered-"))
-    (folder / "customers_20240101.csv").write_text("customer_name,customer_id\nShop,C1\n")
-    from orderlake.sources.feeds import read_feed_csv
-
-    with pytest.raises(Exception):
-        read_feed_csv(spark, str(folder), "customers").collect()
+def test_exports_are_read_by_column_name(spark):
+    folder = Path(tempfile.mkdtemp(prefix="orderlake-layouts-"))
+    # Exports made up for the test: reordered, with a new column, and lacking one.
+    (folder / "customers_20240101.csv").write_text("customer_id,customer_name\nC1,Shop\n")
+    (folder / "customers_20240108.csv").write_text('"customer_name",region,customer_id\nShop,north,C1\n,,C2\n')
+    (folder / "customers_2024 0115.csv").write_text("\ufeffcustomer_id\nC3\n")
+    rows = read_feed_csv(spark, str(folder), "customers")
+    assert rows.columns == ["customer_id", "customer_name", "feed_file", "region"]
+    assert {tuple(r)[:2] + (r.region,) for r in rows.collect()} == {
+        ("C1", "Shop", None), ("C1", "Shop", "north"), ("C2", None, None), ("C3", None, None)
+    }
+    (folder / "customers_20240122.csv").write_text("customer_name\nShop\n")
+    with pytest.raises(ValueError):
+        read_feed_csv(spark, str(folder), "customers")
+
+
+def test_new_export_columns_reach_every_layer(spark, exports, fresh_root):
+    # A later week of exports made up for the test, with columns that no job knows.
+    later = {
+        "orders_header_20240617_001.csv": "branch,order_id,customer_id,order_date,canal,flag_promo_pedido,"
+        "order_net_amount,order_gross_amount\n001,O01,C1,2024-01-10,tradicional,0,90,107\n",
+        "orders_detail_20240617_001.csv": "branch,warehouse,order_id,line_id,product_id,product_category,qty_units,"
+        "unit_price,discount_amount,promo_flag,line_net_amount,order_net_amount_replicated\n"
+        "007,W1,O06,1,P3,drinks,5,100,0,0,500,500\n",
+        "customers_20240617.csv": "region,customer_name,customer_id\nnorth,Shop 9,C9\n",
+        "products_20240617.csv": "product_id,brand,product_name\nP9,Sol,Soap\n",
+    }
+    whole = Warehouse(f"{fresh_root}/whole")
+    grown = Warehouse(f"{fresh_root}/grown")
+    medallion.full_refresh(spark, exports, "csv", grown)
+    week = Path(tempfile.mkdtemp(prefix="orderlake-week-"))
+    for name, text in later.items():
+        (week / name).write_text(text)
+        (Path(exports) / name).write_text(text)
+    medallion.full_refresh(spark, exports, "csv", whole)
+    incremental.refresh_with_new_files(spark, grown, {f: read_feed_csv(spark, str(week), f) for f in FEEDS})
+    for wh in (whole, grown):
+        fact = {(r.order_id, r.line_id): r for r in medallion.read_fact(spark, wh).collect()}
+        assert (fact["O01", "1"].branch, fact["O01", "1"].warehouse, fact["O01", "1"].order_net_amount) == ("001", None, 90)
+        assert (fact["O06", "1"].branch, fact["O06", "1"].line_branch, fact["O06", "1"].warehouse) == (None, "007", "W1")
+        assert {r.customer_id: r.region for r in wh.read(spark, "silver", "dim_customer").collect()}["C9"] == "north"
+        assert {r.product_id: r.brand for r in wh.read(spark, "silver", "dim_product").collect()}["P9"] == "Sol"
+    assert table_rows(spark, grown) == table_rows(spark, whole)
 
 
 def test_an_empty_feed_fails_the_ingest(spark, exports, fresh_root):
