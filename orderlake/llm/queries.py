@@ -9,6 +9,7 @@ files are read from the folder named by the environment variable TOKENIZER_DIR.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,15 +18,19 @@ from orderlake.llm import (
     chunk_dedup,
     decontamination,
     language_mixture,
+    lexical_search,
     license_scan,
     page_wrappers,
     permutation_index,
+    secret_scan,
     simhash,
+    source_divergence,
     token_counts,
     toxicity,
     tree_encoding,
 )
 from orderlake.llm.training_rows import held_out
+from orderlake.sources.storage import warehouse_root
 
 MODEL_TOKENS = 1024
 
@@ -112,3 +117,19 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of each document, and whether they exceed a model's context."""
     counted = token_counts.count_tokens(_table(spark, folder, "documents"), vocabulary_file("byte_bpe_50k.json"))
     return counted.withColumn("over_limit", F.col("n_tokens") > MODEL_TOKENS)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Places in each document that look like credentials, scanned with a new ledger."""
+    ledger = f"{warehouse_root(spark)}/secret-ledger-{uuid.uuid4().hex}"
+    return secret_scan.summarize(secret_scan.scan_secrets(_table(spark, folder, "documents"), ledger))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are from one another, and the words that set them apart."""
+    return source_divergence.audit_sources(_table(spark, folder, "documents"))
