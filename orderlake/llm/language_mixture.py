@@ -9,7 +9,6 @@ one more proportion.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -28,7 +27,6 @@ _SIZES = (1, 2, 3)
 _BITS = 16
 _FLOOR = 1e-6  # least chance of a word in any language, so that one odd word decides nothing
 _STEPS = 5
-_LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -118,7 +116,7 @@ def _mixtures(chances: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def predict(batch: list[str], model: LanguageModel, table: WordTable) -> np.ndarray:
     """Language proportions of each text; all zero where a text has no letter."""
-    split = [words_of(text) if _LETTER.search(text) else [] for text in batch]
+    split = [words_of(text) if any(map(str.isalpha, text)) else [] for text in batch]
     number = np.fromiter(map(len, split), np.int64, len(split))
     mixes = np.zeros((len(batch), len(model.languages)))
     if number.any() and model.languages:

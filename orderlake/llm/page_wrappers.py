@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from html.parser import HTMLParser
 
@@ -43,6 +43,12 @@ _ASIDE = re.compile(
     r"footer|masthead|site-?header|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|"
     r"comments?|replies|respond|disqus|related|recommended|share|social|tags|pagination|widget)(?:$|[-_ ])"
 )
+# These hold the page or the article whatever their classes say; an article can be a reader's comment.
+_HOLDS_TEXT = set("html body main article".split())
+_COMMENT = re.compile(r"(?:^| )comment(?:-body)?(?:$| )")
+_WRAPS_PAGE = 0.8  # a form or marked group with more of the page's text than this is no aside
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PERIOD = 6  # tags in the longest sequence whose repeats are folded
 _CLOSES_ITSELF = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
                   "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 _ENDS_PARAGRAPH = set(
@@ -132,16 +138,24 @@ def read_page(html: str) -> tuple[Group, list[Block]]:
     return _fold(reader.root), reader.blocks
 
 
-def _fold(group: Group) -> Group:
-    """The group with equal neighbours inside made one repeated group."""
+def _folded(parts: Iterable[Group]) -> list[Group]:
+    """Groups in order, with repeats of one group or of a short sequence made one."""
     inside: list[Group] = []
-    for part in map(_fold, group[3]):
-        if inside and inside[-1][0] == part[0]:
-            inside[-1] = align(inside[-1], part)
-            inside[-1][1] = True
-        else:
-            inside.append(part)
-    return [*group[:3], inside, group[4]]
+    for part in parts:
+        inside.append(part)
+        for width in range(1, min(_PERIOD, len(inside) // 2) + 1):
+            before, last = inside[-2 * width : -width], inside[-width:]
+            if all(a[0] == b[0] for a, b in zip(before, last, strict=True)):
+                inside[-2 * width :] = map(align, before, last)
+                for group in inside[-width:]:
+                    group[1] = True
+                break
+    return inside
+
+
+def _fold(group: Group) -> Group:
+    """The group with repeats inside made repeated groups."""
+    return [*group[:3], _folded(map(_fold, group[3])), group[4]]
 
 
 def align(left: Group, right: Group) -> Group:
@@ -153,14 +167,7 @@ def align(left: Group, right: Group) -> Group:
             inside.extend(map(align, left[3][a:b], right[3][c:d]))
         else:
             inside.extend([name, many, True, parts, size] for name, many, _, parts, size in left[3][a:b] + right[3][c:d])
-    merged: list[Group] = []
-    for part in inside:
-        if merged and merged[-1][0] == part[0]:
-            merged[-1] = align(merged[-1], part)
-            merged[-1][1] = True
-        else:
-            merged.append(part)
-    return [left[0], left[1] or right[1], left[2] or right[2], merged, left[4] + right[4]]
+    return [left[0], left[1] or right[1], left[2] or right[2], _folded(inside), left[4] + right[4]]
 
 
 def expression(group: Group) -> str:
@@ -172,9 +179,45 @@ def expression(group: Group) -> str:
 
 def _is_aside(name: str) -> bool:
     tag, _, marks = name.partition(" ")
+    if tag in _HOLDS_TEXT:
+        return tag == "article" and bool(_COMMENT.search(marks))
     return tag in _NO_TEXT or bool(marks and _ASIDE.search(marks))
 
 
+def without_asides(blocks: list[Block]) -> list[Block]:
+    """Blocks outside menus, forms, notices and the like.
+
+    A form or a group with such a class that holds nearly the whole page is its frame.
+    """
+    sizes: Counter[tuple[str, ...]] = Counter()
+    asides = []
+    for around, text in blocks:
+        own = [around[: i + 1] for i, name in enumerate(around) if _is_aside(name)]
+        asides.append(own)
+        sizes.update(dict.fromkeys(own, len(text)))
+    most = _WRAPS_PAGE * sum(len(text) for _, text in blocks)
+
+    def is_frame(place: tuple[str, ...]) -> bool:
+        tag = place[-1].split(" ")[0]
+        return sizes[place] > most and (tag == "form" or tag not in _NO_TEXT)
+
+    return [block for block, own in zip(blocks, asides, strict=True) if all(map(is_frame, own))]
+
+
+def without_constants(blocks: list[Block], places: Places) -> list[Block]:
+    """Blocks other than texts that the host's pages repeat at their place.
+
+    A repeated heading stays if it has text of the page under it.
+    """
+    kept: list[Block] = []
+    for around, text in reversed(blocks):
+        heads = around and around[-1].split(" ")[0] in _HEADINGS and kept and kept[-1][0][: len(around) - 1] == around[:-1]
+        if (heads and under == kept[-1]) or not _is_constant(around, text, places):
+            kept.append((around, text))
+        under = (around, text)
+    return kept[::-1]
+
+
 def read_places(blocks: list[Block]) -> Places:
     """The places with text of one page."""
     places: Places = {}
@@ -229,7 +272,9 @@ def _main_place(blocks: list[Block], wrapper: Group, places: Places) -> tuple[st
                     counted[around[depth] if len(around) > depth else ""] += size
         name, most = usual.most_common(1)[0]
         groups = [part for group in groups for part in group[3] if part[0] == name]
-        if not name or most <= 0.8 * usual.total() or own[name] <= 0.5 * own.total() or any(part[1] for part in groups):
+        # A single paragraph is not all of the article: its title stands beside it.
+        split = any(part[1] for part in groups) or not any(part[3] for part in groups)
+        if not name or most <= 0.8 * usual.total() or own[name] <= 0.5 * own.total() or split:
             return place
         place = (*place, name)
 
@@ -238,11 +283,12 @@ def article_text(blocks: list[Block], wrapper: Group, places: Places) -> str:
     """The article of one page, one block a line, without asides.
 
     It is what the page has in article elements; else in main elements; else in the
-    group that holds nearly all text outside menus and the like. Texts that all pages
-    of the host repeat at their place are left out, unless the page has no others.
+    group that holds nearly all text outside menus and the like. Elements with less than
+    half as much text as that group are teasers. Texts that all pages of the host repeat
+    at their place are left out, unless the page has no others.
     """
-    blocks = [(around, text) for around, text in blocks if not any(map(_is_aside, around))]
-    blocks = [block for block in blocks if not _is_constant(*block, places)] or blocks
+    blocks = without_asides(blocks)
+    blocks = without_constants(blocks, places) or blocks
     if not blocks:
         return ""
 
@@ -255,14 +301,15 @@ def article_text(blocks: list[Block], wrapper: Group, places: Places) -> str:
                 kept.append(text)
         return kept
 
-    kept = inside("article") or inside("main")
-    if not kept:
-        place = _main_place(blocks, wrapper, places)
-        kept = [
-            text for around, text in blocks
-            if around[: len(place)] == place and "header" not in (x.split(" ")[0] for x in around[len(place) :])
-        ]
-    return "\n".join(kept)
+    place = _main_place(blocks, wrapper, places)
+    most = [
+        text for around, text in blocks
+        if around[: len(place)] == place and "header" not in (x.split(" ")[0] for x in around[len(place) :])
+    ]
+    for kept in (inside("article"), inside("main")):
+        if kept and 2 * sum(map(len, kept)) >= sum(map(len, most)):
+            return "\n".join(kept)
+    return "\n".join(most)
 
 
 def _host(url: str) -> Column:

@@ -169,15 +169,16 @@ def audit_sources(docs: DataFrame, least_docs: int = 3, top: int = 200, chunk_te
     other; repeated rows count as often as they stand. Other columns are ignored.
     """
     texts = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    by_term = Window.partitionBy("lang", "term")
+    by_term = Window.partitionBy("lang", "term").orderBy("source")
+    whole_term = by_term.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     schema = "lang string, source string, term string, n long, docs long"
     counted = (
         # The sums of one term stay together from here on, so this is the only shuffle of terms.
         texts.mapInArrow(_count_terms, schema).repartition("lang", "term")
         .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-        .withColumn("lang_docs", F.sum("docs").over(by_term))
-        .withColumn("lang_n", F.sum("n").over(by_term))
-        .withColumn("first", F.row_number().over(by_term.orderBy("source")) == 1)
+        .withColumn("lang_docs", F.sum("docs").over(whole_term))
+        .withColumn("lang_n", F.sum("n").over(whole_term))
+        .withColumn("first", F.row_number().over(by_term) == 1)
         .filter(F.col("lang_docs") >= least_docs)
         .select("lang", "source", "term", "n", "lang_n", "first")
     )

@@ -16,16 +16,19 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")) % FOLDS == 0
 
 
+def hash_cut(rows: int, wanted: int) -> int:
+    """The 64-bit hash below which about ``wanted`` of so many rows fall."""
+    return min((1 << 64) * wanted // max(rows, wanted, 1), (1 << 64) - 1) - (1 << 63)
+
+
 def sample_by_class(rows: DataFrame, class_col: str, id_col: str, per_class: int) -> DataFrame:
-    """About ``per_class`` rows of each class (all, if it has fewer), the same on every run.
+    """About ``per_class`` rows of each class (all, if it has no more), the same on every run.
 
-    Rows are taken by a hash of their id below a cut-off that follows from the
+    Rows are taken by a hash of their id up to a cut-off that follows from the
     class's size, so neither the order nor the partitioning of rows matters.
     """
-    sizes = rows.groupBy(class_col).count().collect()
-    spread = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1_000_000))
-    cut = F.lit(0)
-    for size in sizes:
-        share = min(1.0, per_class / size["count"])
-        cut = F.when(F.col(class_col) == size[class_col], round(1_000_000 * share)).otherwise(cut)
-    return rows.filter(spread < cut)
+    taken = F.lit(False)
+    for size in rows.groupBy(class_col).count().collect():
+        cut = F.lit(hash_cut(size["count"], per_class)).cast("long")
+        taken = F.when(F.col(class_col) == size[class_col], F.xxhash64(F.col(id_col)) <= cut).otherwise(taken)
+    return rows.filter(taken)

@@ -1,11 +1,13 @@
 """Held-out accuracy of the models, licenses, page articles and nearest vectors."""
 
 import re
+import time
 
 import numpy as np
 
 from orderlake.llm import language_mixture, license_scan, page_wrappers, permutation_index, queries, toxicity
 from orderlake.llm.license_rules import any_needed, rules
+from orderlake.llm.training_rows import hash_cut, sample_by_class
 from tests.llm.helpers import folder, odd_documents
 
 
@@ -185,6 +187,49 @@ def test_texts_that_all_pages_of_a_host_repeat_are_left_out(spark):
     assert found[30] == "Text 30\nBuy our book!\nRead on." and found[36].startswith("Text 33\n")
 
 
+def test_pages_keep_their_article_whatever_frames_it(spark):
+    # Pages made up for the test; each must give its article alone.
+    text = "<h1>Title</h1><p>" + "a long article text " * 9 + "</p>"
+    side = '<nav>menu</nav><div class="comments"><article class="comment">a reader</article></div>'
+    frames = [
+        f'<body class="single has-sidebar">{side}<article>{text}</article></body>',
+        f'<body class="page no-sidebar">{side}<div>{text}</div></body>',
+        f'<body><article class="post tag-social">{text}</article>{side}</body>',
+        f'<body><form action="/">{side}<div>{text}</div></form></body>',
+        f'<body><div class="promo-page">{side}<div>{text}</div></div></body>',
+        f"<body><div>{text}</div><article>a teaser</article></body>",
+    ]
+    rows = [(i, f"http://h{i}/", page) for i, page in enumerate(frames)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    found = {r.page_id: r.text for r in page_wrappers.extract_articles(pages).collect()}
+    article = "Title\n" + ("a long article text " * 9).strip()
+    assert [found[i].removesuffix("\na teaser") for i in range(len(frames))] == [article] * len(frames)
+
+
+def test_headings_that_many_pages_share_stay_over_their_text(spark):
+    page = "<article><h2>Abstract</h2><p>text {}</p><h2>Share</h2><p>Send to a friend</p></article>"
+    pages = spark.createDataFrame([(i, "http://a/", page.format(i)) for i in range(12)], "page_id int, url string, html string")
+    found = {r.page_id: r.text for r in page_wrappers.extract_articles(pages).collect()}
+    assert found == {i: f"Abstract\ntext {i}" for i in range(12)}
+
+
+def test_long_definition_lists_align_quickly():
+    pages = ["<dl>" + "".join(f"<dt>{i}</dt><dd>{i * n}</dd>" for i in range(40_000)) + "</dl>" for n in (1, 2)]
+    start = time.monotonic()
+    wrapper = page_wrappers.align(*(page_wrappers.read_page(page)[0] for page in pages))
+    assert time.monotonic() - start < 20
+    assert page_wrappers.expression(wrapper) == "<dl> (<dt> # </dt>)+ (<dd> # </dd>)+ </dl>"
+
+
+def test_training_rows_of_huge_classes_are_bounded_and_never_none(spark):
+    for rows in (10, 1_000, 3_000_000_000, 50_000_000_000_000):
+        share = (hash_cut(rows, 1_000) + 2**63 + 1) / 2**64
+        assert abs(share * rows - min(rows, 1_000)) < 1
+    docs = spark.range(20_000).selectExpr("id", "if(id < 300, 'rare', 'common') AS kind")
+    sizes = {r.kind: r["count"] for r in sample_by_class(docs, "kind", "id", 500).groupBy("kind").count().collect()}
+    assert sizes["rare"] == 300 and 400 < sizes["common"] < 600
+
+
 def test_text_behind_a_deep_nest_stays_in_its_article():
     nest = "<div>" * 150 + "deep" + "</div>" * 150
     blocks = page_wrappers.read_page(f"<div><article>{nest}<p>behind</p></article><article><p>end</p></article></div>")[1]
