@@ -21,12 +21,13 @@ from orderlake.operators import (
     history,
     modeling,
     quality,
+    restatement,
     segments,
     sequencing,
     sketches,
     snapshots,
 )
-from orderlake.plans import medallion
+from orderlake.plans import medallion, reporting
 from orderlake.plans.layers import Layers
 from orderlake.sources.storage import Warehouse
 
@@ -225,6 +226,17 @@ def dim_features(spark: SparkSession, source_dir: str) -> DataFrame:
 # Analytics ----------------------------------------------------------------
 
 
+def reporting_tables_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the silver tables of the feeds, publish all reporting tables from them, count their rows."""
+    medallion.silver_star_schema(spark, source_dir)
+    return reporting.publish_reports(spark)
+
+
+def sales_restatement_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's orders and sales as known at the end of every month in which headers arrived."""
+    return restatement.sales_restatement_by_month(Layers(spark, source_dir).landed_headers)
+
+
 def daily_channel_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and sales per day and channel, zero rows for idle days."""
     layers = Layers(spark, source_dir)

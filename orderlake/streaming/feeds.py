@@ -16,10 +16,11 @@ skips what it already folded and repeats only idempotent steps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.functions import exact_sums
 from orderlake.operators import cleaning
 from orderlake.plans.incremental import SurvivorTable
 from orderlake.sources.feeds import FEEDS
@@ -96,29 +97,58 @@ def header_survivors(warehouse: Warehouse, name: str) -> SurvivorTable:
     return SurvivorTable(warehouse, "orders_header", name, "order_id")
 
 
-def _signed_daily(rows: DataFrame, sign: int) -> DataFrame:
-    """Per (date, channel) counts and exact sum parts of typed survivors, times ``sign``."""
-    typed = cleaning.cast_order_headers(rows).filter(F.col("order_date").isNotNull())
+_COUNTS = ("orders", "_ids", "_nan", "_pos_inf", "_neg_inf")
+
+
+def _signed_parts(rows: DataFrame, keys: list[str], sign: int) -> DataFrame:
+    """Counts and exact sums of typed survivors by ``keys``, times ``sign``.
+
+    Every key has one row of counts and one for each digit place of its sum
+    (``orderlake.functions.exact_sums``).
+    """
     amount = F.col("order_net_amount")
-    finite = F.when(~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf"))), amount)
-    return typed.groupBy("order_date", "canal").agg(
-        (F.lit(sign) * F.count(F.lit(1))).alias("orders"),
-        (F.lit(sign) * F.coalesce(F.sum(finite), F.lit(0.0))).alias("_finite"),
-        (F.lit(sign) * F.count(F.when(F.isnan(amount), 1))).alias("_nan"),
-        (F.lit(sign) * F.count(F.when(amount == F.lit(float("inf")), 1))).alias("_pos_inf"),
-        (F.lit(sign) * F.count(F.when(amount == F.lit(float("-inf")), 1))).alias("_neg_inf"),
+    ones = {
+        "orders": F.lit(True),
+        "_ids": F.col("order_id").isNotNull(),
+        "_nan": F.isnan(amount),
+        "_pos_inf": amount == F.lit(float("inf")),
+        "_neg_inf": amount == F.lit(float("-inf")),
+    }
+    finite = F.when(exact_sums.is_finite(amount), exact_sums.digits(amount))
+    none = F.array(F.lit(None).cast(exact_sums.DIGIT))
+    parts = rows.select(*keys, F.explode(F.concat(none, F.coalesce(finite, none))).alias("_part"), *(c.alias(n) for n, c in ones.items()))
+    counted = F.col("_part").isNull()
+    return parts.groupBy(*keys, F.col("_part.place").alias("_place")).agg(
+        *(F.lit(sign) * F.count_if(counted & F.col(name)).alias(name) for name in _COUNTS),
+        (F.lit(sign) * F.sum("_part.digit")).cast("decimal(38,0)").alias("_digit"),
+    ).toDF(*keys, "_place", *_COUNTS, "_digit")
+
+
+def _folded(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Signed parts added up."""
+    return parts.groupBy(*keys, "_place").agg(
+        *(F.sum(name).alias(name) for name in _COUNTS), F.sum("_digit").cast("decimal(38,0)").alias("_digit")
     )
 
 
-def daily_sales_net(df: DataFrame) -> DataFrame:
-    """The stored daily table as (date, channel, orders, net_sales)."""
-    net = (
-        F.when((F.col("_nan") > 0) | ((F.col("_pos_inf") > 0) & (F.col("_neg_inf") > 0)), F.lit(float("nan")))
-        .when(F.col("_pos_inf") > 0, F.lit(float("inf")))
-        .when(F.col("_neg_inf") > 0, F.lit(float("-inf")))
-        .otherwise(F.col("_finite"))
+def _net_sales() -> Column:
+    """Aggregate: the sum of amounts from their folded parts."""
+    nan, up, down = (F.sum(name) for name in ("_nan", "_pos_inf", "_neg_inf"))
+    return (
+        F.when((nan > 0) | ((up > 0) & (down > 0)), F.lit(float("nan")))
+        .when(up > 0, F.lit(float("inf")))
+        .when(down > 0, F.lit(float("-inf")))
+        .otherwise(exact_sums.total(F.col("_place"), F.col("_digit")))
     )
-    return df.select("order_date", "canal", "orders", net.alias("net_sales"))
+
+
+def daily_sales_net(df: DataFrame) -> DataFrame:
+    """The stored daily parts as (date, channel, orders, net_sales)."""
+    return df.groupBy("order_date", "canal").agg(F.sum("orders").alias("orders"), _net_sales().alias("net_sales"))
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return cleaning.cast_order_headers(rows).filter(F.col("order_date").isNotNull())
 
 
 def read_daily_totals(spark: SparkSession, path: str) -> DataFrame | None:
@@ -152,8 +182,8 @@ def start_daily_channel_sales(
     late rows and corrections count once, with the surviving copy. The
     daily table (bounded by days and channels) stores the id of the last
     batch it absorbed; a replayed batch skips the fold and only repeats the
-    idempotent survivor merge. Sums are kept as a finite part plus counts
-    of NaN and infinite amounts, so retractions stay exact.
+    idempotent survivor merge. Finite amounts are summed exactly and NaN and
+    infinite ones counted apart, so retractions leave no trace.
     """
     state = header_survivors(warehouse, state_name)
     out_path = warehouse.path("gold", output_table)
@@ -176,15 +206,12 @@ def start_daily_channel_sales(
                 else spark.createDataFrame([], valid.schema)
             )
             new = cleaning.dedupe_feed(old.unionByName(valid), "orders_header")
-            parts = _signed_daily(new, 1).unionByName(_signed_daily(old, -1))
+            keys = ["order_date", "canal"]
+            parts = _signed_parts(_dated(new), keys, 1).unionByName(_signed_parts(_dated(old), keys, -1))
             if daily is not None:
                 parts = parts.unionByName(daily.drop("_batch_id"))
-            folded = (
-                parts.groupBy("order_date", "canal")
-                .agg(*[F.sum(c).alias(c) for c in ("orders", "_finite", "_nan", "_pos_inf", "_neg_inf")])
-                .filter(F.col("orders") != 0)
-                .withColumn("_batch_id", F.lit(batch_id).cast("long"))
-            )
+            left = (F.col("orders") != 0) | (F.col("_digit") != 0)
+            folded = _folded(parts, keys).filter(left).withColumn("_batch_id", F.lit(batch_id).cast("long"))
             # One small file, so that a version is there whole or not at all.
             folded = reliable_checkpoint(folded.coalesce(1))
             folded.write.mode("overwrite").parquet(f"{out_path}/version={batch_id % 2}")
@@ -196,51 +223,32 @@ def start_daily_channel_sales(
     return writer.start()
 
 
-_PARTS = ("_ids", "_rows", "_finite", "_nan", "_pos_inf", "_neg_inf")
+_CUSTOMER_DAY = ["_cbucket", "customer_id", "order_date"]
 
 
-def _signed_customer_days(rows: DataFrame, channel: str, sign: int, buckets: int) -> DataFrame:
-    """Per (customer, order day) counts and exact sum parts of typed channel survivors."""
+def _in_buckets(rows: DataFrame, channel: str, buckets: int) -> DataFrame:
+    """Typed survivors of one channel with the hash bucket of their customer."""
     typed = cleaning.cast_order_headers(rows).filter(F.col("canal") == F.lit(channel))
-    amount = F.col("order_net_amount")
-    finite = F.when(~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf"))), amount)
-    return typed.groupBy("customer_id", "order_date").agg(
-        (F.lit(sign) * F.count("order_id")).alias("_ids"),
-        (F.lit(sign) * F.count(F.lit(1))).alias("_rows"),
-        (F.lit(sign) * F.coalesce(F.sum(finite), F.lit(0.0))).alias("_finite"),
-        (F.lit(sign) * F.count(F.when(F.isnan(amount), 1))).alias("_nan"),
-        (F.lit(sign) * F.count(F.when(amount == F.lit(float("inf")), 1))).alias("_pos_inf"),
-        (F.lit(sign) * F.count(F.when(amount == F.lit(float("-inf")), 1))).alias("_neg_inf"),
-    ).withColumn("_cbucket", F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int"))
+    return typed.withColumn("_cbucket", F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int"))
 
 
 def running_features_from_days(days: DataFrame) -> DataFrame:
     """Per-customer all-history order features from the per-(customer, day) table."""
-    live = days.filter(F.col("_rows") > 0)
-    dated = F.sum(F.when(F.col("order_date").isNotNull(), F.col("_rows")))
-    first, last = F.min("order_date"), F.max("order_date")
-    agg = live.groupBy("customer_id").agg(
-        F.sum("_ids").alias("order_count"),
-        *[F.sum(c).alias(c) for c in ("_finite", "_nan", "_pos_inf", "_neg_inf")],
-        first.alias("first_order_date"),
-        last.alias("last_order_date"),
-        F.when(F.coalesce(dated, F.lit(0)) >= 2, F.datediff(last, first) / (dated - 1))
-        .otherwise(F.lit(0.0))
-        .alias("dias_promedio_entre_pedidos"),
-    )
-    net = (
-        F.when((F.col("_nan") > 0) | ((F.col("_pos_inf") > 0) & (F.col("_neg_inf") > 0)), F.lit(float("nan")))
-        .when(F.col("_pos_inf") > 0, F.lit(float("inf")))
-        .when(F.col("_neg_inf") > 0, F.lit(float("-inf")))
-        .otherwise(F.col("_finite"))
-    )
-    return agg.select(
-        "customer_id",
-        "order_count",
-        net.alias("net_sales"),
-        "first_order_date",
-        "last_order_date",
-        "dias_promedio_entre_pedidos",
+    day = F.when(F.col("orders") > 0, F.col("order_date"))
+    dated = F.coalesce(F.sum(F.when(day.isNotNull(), F.col("orders"))), F.lit(0))
+    first, last = F.min(day), F.max(day)
+    return (
+        days.groupBy("customer_id")
+        .agg(
+            F.sum("_ids").alias("order_count"),
+            _net_sales().alias("net_sales"),
+            first.alias("first_order_date"),
+            last.alias("last_order_date"),
+            F.when(dated >= 2, F.datediff(last, first) / (dated - 1)).otherwise(F.lit(0.0)).alias("dias_promedio_entre_pedidos"),
+            F.sum("orders").alias("_orders"),
+        )
+        .filter(F.col("_orders") > 0)
+        .drop("_orders")
     )
 
 
@@ -284,8 +292,8 @@ def start_customer_running_features(
             else spark.createDataFrame([], valid.schema)
         )
         new = cleaning.dedupe_feed(old.unionByName(valid), "orders_header")
-        deltas = _signed_customer_days(new, channel, 1, buckets).unionByName(
-            _signed_customer_days(old, channel, -1, buckets)
+        deltas = _signed_parts(_in_buckets(new, channel, buckets), _CUSTOMER_DAY, 1).unionByName(
+            _signed_parts(_in_buckets(old, channel, buckets), _CUSTOMER_DAY, -1)
         )
         days = stored_table(spark, days_path)
         if days is not None:
@@ -297,11 +305,8 @@ def start_customer_running_features(
             deltas = deltas.unionByName(
                 days.join(F.broadcast(touched), on="_cbucket", how="left_semi").drop("_batch_id")
             )
-        folded = (
-            deltas.groupBy("_cbucket", "customer_id", "order_date")
-            .agg(*[F.sum(c).alias(c) for c in _PARTS])
-            .withColumn("_batch_id", F.lit(batch_id).cast("long"))
-        )
+        # Parts that cancel out stay, so that a bucket without others is replaced too.
+        folded = _folded(deltas, _CUSTOMER_DAY).withColumn("_batch_id", F.lit(batch_id).cast("long"))
         folded = reliable_checkpoint(folded)
         (
             folded.write.mode("overwrite")

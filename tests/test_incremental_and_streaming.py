@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.functions import exact_sums
 from orderlake.operators import cleaning, modeling
 from orderlake.plans import incremental, medallion
 from orderlake.sources.feeds import FEEDS, land
@@ -291,6 +292,33 @@ def test_streamed_customer_features_follow_corrections(spark, wh):
     }
 
 
+def test_running_totals_forget_a_corrected_amount(spark, wh):
+    # A huge amount made up for the test, sent by mistake and then corrected.
+    batches = [
+        [("O1", "1000.25", "20240304"), ("O2", "1e20", "20240304"), ("O3", "0.1", "20240304")],
+        [("O2", "10", "20240311"), ("O3", "0.2", "20240311")],
+    ]
+    for batch in batches:
+        rows = [(o, "C1", "2024-03-01", "tradicional", "0", net, net, f"orders_header_{drop}_001.csv") for o, net, drop in batch]
+        spark.createDataFrame(rows, FEEDS["orders_header"].schema).write.mode("append").parquet(f"{wh.root}/incoming")
+        streams.start_daily_channel_sales(spark, f"{wh.root}/incoming", wh, "s1", "daily", f"{wh.root}/ck1").awaitTermination()
+        streams.start_customer_running_features(
+            spark, f"{wh.root}/incoming", wh, "s2", "days", f"{wh.root}/ck2", buckets=2
+        ).awaitTermination()
+    daily = streams.daily_sales_net(streams.read_daily_totals(spark, wh.path("gold", "daily"))).collect()
+    assert [(r.orders, r.net_sales) for r in daily] == [(3, 1010.45)]
+    customer = streams.running_features_from_days(wh.read(spark, "gold", "days")).collect()
+    assert [(r.order_count, r.net_sales) for r in customer] == [(3, 1010.45)]
+
+
+def test_digits_of_doubles_add_up_to_them(spark):
+    amounts = [0.1, -0.1, 1e20, 123456789.01, 2.0**53 + 2, 1e-7, 3e200, 1e-270, 0.0, 2.0**32, -(2.0**64), 5e307]
+    rows = spark.createDataFrame([(i, a) for i, a in enumerate(amounts)], "i int, amount double")
+    parts = rows.select("i", F.explode_outer(exact_sums.digits(F.col("amount"))).alias("p")).select("i", "p.*")
+    found = parts.groupBy("i").agg(exact_sums.total(F.col("place"), F.col("digit")).alias("sum")).orderBy("i")
+    assert [r.sum for r in found.collect()] == amounts
+
+
 def test_daily_sales_go_on_after_a_first_batch_without_a_valid_header(spark, wh):
     incoming = f"{wh.root}/incoming"
     voided = [("O9", "C9", "2024-03-01", "tradicional", "0", "0", "0", "orders_header_20240226_001.csv")]

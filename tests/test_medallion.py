@@ -9,10 +9,10 @@ from pathlib import Path
 import pytest
 
 from orderlake.operators import analytics, modeling
-from orderlake.plans import incremental, medallion
+from orderlake.plans import incremental, medallion, reporting
 from orderlake.plans.layers import Layers
 from orderlake.sources.feeds import FEEDS, read_feed_csv
-from orderlake.sources.storage import Warehouse
+from orderlake.sources.storage import Warehouse, reliable_checkpoint
 from tests.compare import table_rows
 
 # Export files made up for the test; every row pins down one rule.
@@ -187,3 +187,37 @@ def test_analytics_read_the_stored_fact_instead_of_the_feeds(spark, exports, fre
     got, expected = (analytics.monthly_customer_activity(grain) for grain in (stored, fresh))
     assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
     assert got.inputFiles() and all("/silver/fact_order_line/" in file for file in got.inputFiles())
+
+
+def test_reports_are_published_together_from_stored_silver(spark, exports, fresh_root, monkeypatch):
+    wh = Warehouse.of(spark)
+    with pytest.raises(ValueError):
+        reporting.publish_reports(spark)
+    medallion.full_refresh(spark, exports, fmt="csv")
+    counts = {r.table_name: r.row_count for r in reporting.publish_reports(spark).collect()}
+    assert set(counts) == set(reporting.REPORTS) and counts["dim_features"] == len(EXPECTED)
+    fact = Layers(spark, exports, fmt="csv").fact
+    expected = reporting.build_reports(fact, modeling.order_grain(fact), modeling.dim_date(fact))
+
+    def published():
+        return {name: sorted(map(str, reporting.read_report(spark, wh, name).collect())) for name in reporting.REPORTS}
+
+    before = published()
+    assert before == {name: sorted(map(str, table.collect())) for name, table in expected.items()}
+    # One order less in silver, and a run that fails after some tables.
+    medallion.write_fact(wh, reliable_checkpoint(medallion.read_fact(spark, wh).filter("order_id <> 'O08'")))
+    write = Warehouse.write
+
+    def fails(self, table, layer, name, **options):
+        if name == "top_products_per_category":
+            raise OSError("no space left")
+        return write(self, table, layer, name, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "write", fails)
+        with pytest.raises(OSError):
+            reporting.publish_reports(spark)
+    assert published() == before
+    for _ in range(2):
+        reporting.publish_reports(spark)
+        assert published() != before
