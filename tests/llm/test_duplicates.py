@@ -104,6 +104,28 @@ def test_passages_of_over_fifty_words_are_cut_from_later_documents(spark):
             assert 200 <= len(found[i].text.split()) <= 255 - found[i].words_cut
 
 
+def test_every_cut_word_stands_in_a_passage_of_another_document(spark):
+    docs = spark.read.parquet(f"{folder()}/documents.parquet").select("doc_id", "text").dropDuplicates(["doc_id"])
+    texts = {r.doc_id: (r.text or "").split() for r in docs.collect()}
+    holders = {}
+    for i, words in texts.items():
+        for at in range(len(words) - 14):
+            holders.setdefault(tuple(words[at : at + 15]), set()).add((i, at))
+    cut = 0
+    for row in chunk_dedup.find_repeats(docs).filter("words_cut > 0").collect():
+        words, kept = texts[row.doc_id], row.text.split()
+        cut += 1
+        # Words in passages of 15 that also stand elsewhere; all others must still be there, in order.
+        copied = set()
+        for at in range(len(words) - 14):
+            if len(holders[tuple(words[at : at + 15])]) > 1:
+                copied.update(range(at, at + 15))
+        left = iter(kept)
+        assert all(word in left for n, word in enumerate(words) if n not in copied)
+        assert len(words) - len(kept) == row.words_cut <= len(copied)
+    assert cut > 10
+
+
 @pytest.mark.parametrize("period", [1, 3, 8])
 def test_passages_whose_words_recur_are_cut_from_later_documents(spark, period):
     pick = random.Random(period)
