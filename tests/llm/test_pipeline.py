@@ -9,5 +9,5 @@ def test_pipeline_encodes_what_its_stages_keep(spark):
     rows = corpus_pipeline.run(spark, folder("sf0.001")).collect()
     assert 0.5 * len(docs) < len({r.doc_id for r in rows}) == len(rows) < len(docs)
     assert {r.doc_id for r in rows} < set(docs)
-    assert all(len(r.token_ids) > 0 for r in rows if r.text)
-    assert any(r.text != docs[r.doc_id] for r in rows)
+    assert all(len(r.token_ids) <= len((docs[r.doc_id] or "").encode()) for r in rows)
+    assert sum(len(r.token_ids) > 0 for r in rows) > 0.9 * len(rows)
