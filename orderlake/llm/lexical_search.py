@@ -29,7 +29,7 @@ from orderlake.sources.storage import reliable_checkpoint
 
 _TABLE = word_table(LETTERS | DIGITS)
 _ITEM_CHARS = 1 << 20  # texts searched for in one pass over the documents
-_SHARD_CELLS = 1 << 24  # documents times words of a shard
+_SHARD_CELLS = 1 << 22  # documents times words of a shard
 _BLOCK_DOCS = 32
 _DIRECTIONS = 16
 _NO_ID = np.iinfo(np.int64).max
@@ -113,7 +113,9 @@ class Shard:
             first = len(self.blocks)
             self.blocks += _alike(own, points)
             self.of_term[term] = range(first, len(self.blocks))
-        self.summaries = np.array([self.weights[block].max(0) for block in self.blocks])
+        self.summaries = np.empty((len(self.blocks), words), np.float32)
+        for summary, block in zip(self.summaries, self.blocks, strict=True):
+            self.weights[block].max(0, out=summary)
 
     def search(self, terms: np.ndarray, weights: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
         """Documents that can score ``least`` or more for a query, and their scores."""
