@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import in_trailing_window
 from orderlake.operators import (
     analytics,
+    assortment,
     baskets,
     cleaning,
     features,
+    forecast,
     history,
     modeling,
     quality,
@@ -33,6 +35,8 @@ from orderlake.sources.storage import Warehouse
 
 # Cut-off used by the explicit as-of feature query.
 AS_OF_DATE = "2025-03-31"
+# Last day of sales that the demand forecast knows.
+FORECAST_DATE = "2025-06-01"
 
 
 # Bronze -------------------------------------------------------------------
@@ -497,3 +501,18 @@ def customer_reactivation(spark: SparkSession, source_dir: str) -> DataFrame:
 def promo_uplift_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales per promotional order against other orders, per category and month."""
     return analytics.promo_uplift_by_category(Layers(spark, source_dir).fact)
+
+
+def product_distribution_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each channel's active customers who buy each product, by number and by sales."""
+    return assortment.product_distribution_by_channel(Layers(spark, source_dir).fact)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products that each active traditional-channel customer has never bought."""
+    return assortment.product_recommendations(Layers(spark, source_dir).fact, AS_OF_DATE)
+
+
+def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units of each product expected in each of the next four weeks."""
+    return forecast.product_demand_forecast(Layers(spark, source_dir).fact, FORECAST_DATE)
