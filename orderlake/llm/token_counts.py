@@ -6,17 +6,22 @@ the last token before it and the token count there, relative to the present one.
 reading the byte adds (it can be negative, when tokens merge). States and
 transitions are compiled when a text first needs them.
 
-A match of the split pattern leads from every state back to the start state. The
-state map of such a chunk is therefore the same for all entry states: the start
-state and the number of tokens emitted. Composing such maps adds their counts, so
-a prefix sum over the chunks of a batch gives the count of each text.
+A piece, which is a match of the split pattern, is cut into chunks of a few bytes
+wherever they fall. A chunk has a state map: from the state in which it is entered
+to the state in which it is left and the tokens counted between. Maps of
+neighbours are composed up a tree, and the map of the whole piece gives its count.
+
+Pieces are counted by themselves, so each leads back to the start state. There the
+maps' composition only adds up counts: a prefix sum over the pieces of a batch gives
+the count of each text.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +38,30 @@ from orderlake.llm.byte_pair import (
 from orderlake.llm.subwords import WordTable
 
 _KEPT_STATES = 1 << 18
+_CHUNK_BYTES = 16
 
 # A state: each place where a longer token may begin, with the bytes read since,
 # the last token before it (None at the start) and the relative token count.
 State = tuple[tuple[bytes, bytes | None, int], ...]
 START: State = ((b"", None, 0),)
 
+# From the number of the state on entry to that on leaving, and the tokens counted.
+StateMap = Callable[[int], tuple[int, int]]
+
+
+def compose(maps: Sequence[StateMap]) -> StateMap:
+    """The state map of neighbouring chunks, composed by halves."""
+    if len(maps) == 1:
+        return maps[0]
+    first, second = compose(maps[: len(maps) // 2]), compose(maps[len(maps) // 2 :])
+
+    def both(entry: int) -> tuple[int, int]:
+        between, before = first(entry)
+        left, after = second(between)
+        return left, before + after
+
+    return both
+
 
 class CountingTransducer:
     """Counts the byte-pair tokens of pieces of text by state transitions."""
@@ -54,10 +77,17 @@ class CountingTransducer:
         self.states: list[State] = [START]
         self.moves: list[dict[int, tuple[int, int]]] = [{}]
 
-    def count(self, piece: bytes) -> int:
-        """Number of tokens of one piece."""
+    def count(self, piece: bytes, chunk_bytes: int = _CHUNK_BYTES) -> int:
+        """Number of tokens of one piece, wherever it is cut into chunks."""
         if len(self.states) > _KEPT_STATES:
             self._clear()
+        if len(piece) <= chunk_bytes:
+            return self._read(piece)
+        chunks = [piece[i : i + chunk_bytes] for i in range(0, len(piece), chunk_bytes)]
+        return compose([self.state_map(chunk) for chunk in chunks])(0)[1]
+
+    def _read(self, piece: bytes) -> int:
+        """Tokens of a piece that is one chunk."""
         state = total = 0
         for byte in piece:
             move = self.moves[state].get(byte) or self._compile(state, byte)
@@ -65,6 +95,28 @@ class CountingTransducer:
             total += move[1]
         return total
 
+    def state_map(self, chunk: bytes) -> StateMap:
+        """Where a chunk leads from each state; valid until the next call of ``count``.
+
+        The chunk is read once from the start state. From another state it is read only
+        until both ways meet in one state, which is mostly after a few bytes.
+        """
+        way = list(accumulate(chunk, self._step, initial=(0, 0)))
+
+        def leads(entry: int) -> tuple[int, int]:
+            at = entry, 0
+            for byte, (state, total) in zip(chunk, way, strict=False):
+                if at[0] == state:
+                    return way[-1][0], at[1] + way[-1][1] - total
+                at = self._step(at, byte)
+            return at
+
+        return leads
+
+    def _step(self, at: tuple[int, int], byte: int) -> tuple[int, int]:
+        move = self.moves[at[0]].get(byte) or self._compile(at[0], byte)
+        return move[0], at[1] + move[1]
+
     def _compile(self, number: int, byte: int) -> tuple[int, int]:
         places = [(read + bytes([byte]), last, n) for read, last, n in self.states[number]]
         # The text's last token is now the one that fits behind the last token before it.

@@ -2,17 +2,26 @@
 
 Encodings of neighbouring texts form a monoid. A text is cut into halves until
 the parts are short, the parts are encoded, and neighbours are joined on the way
-up. A join encodes a window around the boundary again and widens it until the
-window's outer tokens come out as they were. Each neighbouring pair of tokens
-then stands in some valid encoding, which makes the whole sequence the encoding
-of the joined text, so the tokens outside cannot change. Decoding joins the
-tokens' bytes up the same tree.
+up. There are two such trees, as each match of the split pattern (a piece) is
+encoded by itself.
+
+The upper tree joins the pieces of two texts. It splits a window around the
+boundary again and widens it until a new piece begins where an old one did. The
+pattern never looks back, so all pieces behind that place stay.
+
+The lower tree joins the tokens of two parts of a piece. It encodes a window around
+the boundary again and widens it until the window's outer tokens come out as they
+were. Each neighbouring pair of tokens then stands in some valid encoding, which
+makes the whole sequence the encoding of the joined part, so the tokens outside
+cannot change. Pieces met before are looked up, and short ones are single leaves.
+
+Decoding joins the tokens' bytes up a tree of halves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +33,12 @@ from orderlake.llm.arrow_text import list_array, text_slices, texts
 from orderlake.llm.byte_pair import SPLIT_PATTERN, Neighbours, ShortMerger, merge_bytes, read_ranks
 from orderlake.llm.subwords import WordTable
 
+# Sizes up to which a text, a piece and a list of tokens are not cut further.
+_LEAF_CHARS = 512
 _LEAF_BYTES = 32
+_LEAF_TOKENS = 1024
+# Characters behind its end that can decide where a match of the split pattern ends.
+_AHEAD = 3
 _SLICE = 2 << 20
 
 
@@ -46,7 +60,7 @@ class TreeEncoder:
 
         Each match of the split pattern is encoded by itself.
         """
-        split = list(map(self._pieces, batch))
+        split = list(map(self._split, batch))
         rows = self._known.rows(list(chain.from_iterable(split)))
         starts, many = self._known.values[rows].T
         ends = np.cumsum(many)
@@ -55,11 +69,34 @@ class TreeEncoder:
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for, joined up a tree of halves."""
-        if len(ids) <= 1 << 16:
+        if len(ids) <= _LEAF_TOKENS:
             return b"".join(map(self.tokens.__getitem__, ids.tolist()))
         half = len(ids) // 2
         return self.decode(ids[:half]) + self.decode(ids[half:])
 
+    def _split(self, text: str) -> list[str]:
+        """The matches of the split pattern in a text, which cover it."""
+        if len(text) <= _LEAF_CHARS:
+            return self._pieces(text)
+        half = len(text) // 2
+        left, right = self._split(text[:half]), self._split(text[half:])
+        kept, tail = len(left), 0
+        while kept and tail < _AHEAD:
+            kept -= 1
+            tail += len(left[kept])
+        reach = 4
+        while True:
+            # Where the pieces of the right half begin in the window.
+            begins = list(accumulate(map(len, right[:reach]), initial=tail))
+            window = self._pieces("".join(left[kept:] + right[:reach]))
+            if reach >= len(right):
+                return left[:kept] + window
+            settled = begins[-1] - _AHEAD
+            for i, end in enumerate(accumulate(map(len, window)), 1):
+                if tail <= end <= settled and end in begins:
+                    return left[:kept] + window[:i] + right[begins.index(end) :]
+            reach *= 2
+
     def _encode_pieces(self, pieces: list[str]) -> np.ndarray:
         """Start and number of the ids of new pieces, which are added to the known ones."""
         if not len(self._known.values):

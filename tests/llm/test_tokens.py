@@ -49,6 +49,15 @@ def test_encoding_equals_the_library(ranks, library):
         assert encoder.decode(ids) == text.encode()
 
 
+def test_texts_joined_up_the_tree_split_like_whole_ones(ranks, monkeypatch):
+    whole = tree_encoding.TreeEncoder(ranks)._pieces
+    for size in (1, 2, 7):
+        monkeypatch.setattr(tree_encoding, "_LEAF_CHARS", size)
+        encoder = tree_encoding.TreeEncoder(ranks)
+        for text in [*random_texts(300), "we're they'll 'r e  \n  x", "   'vex   ' s", "a \n"]:
+            assert encoder._split(text) == whole(text)
+
+
 def test_every_token_is_its_own_encoding(ranks):
     assert all(merge_bytes(token, ranks) == [token] for token in ranks)
 
@@ -62,6 +71,18 @@ def test_counts_equal_the_library():
     assert counter.counts(texts).tolist() == expected
 
 
+@pytest.mark.parametrize("size", [1, 3, 8, 50])
+def test_counts_do_not_depend_on_where_a_piece_is_cut(ranks, size):
+    transducer = token_counts.CountingTransducer(ranks)
+    pick = random.Random(size)
+    pieces = ["".join(pick.choice(letters) for _ in range(700)).encode() for letters in ("ab", "aeinrst", "é漢a")]
+    for piece in [*pieces, b"a" * 3000, b"internationalization"]:
+        assert transducer.count(piece, size) == len(merge_bytes(piece, ranks))
+        cut = len(piece) // 3 + size
+        state, before = transducer.state_map(piece[:cut])(0)
+        assert before + transducer.state_map(piece[cut:])(state)[1] == len(merge_bytes(piece, ranks))
+
+
 def test_odd_rows_and_empty_tables(spark, library):
     docs = odd_documents(spark)
     ranks_file, json_file = path("byte_bpe_50k.tiktoken"), path("byte_bpe_50k.json")
