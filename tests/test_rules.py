@@ -245,3 +245,35 @@ def test_all_channel_features_restricted_to_one_channel_equal_that_channel(spark
     for k, row in one.items():
         for a, b in zip(row, every[k]):
             assert math.isclose(a, b, rel_tol=1e-9) if isinstance(a, float) else a == b
+
+
+FACT_SCHEMA = (
+    "order_id string, customer_id string, order_date date, canal string, flag_promo_pedido int, "
+    "order_net_amount_replicated double, product_category string"
+)
+
+
+def _fact_of_a_far_date(spark):
+    """A customer who orders twice, and one order of another whose date is 70 years too late."""
+    rows = [
+        ("1", "A", dt.date(2024, 1, 10), "tradicional", 1, 10.0, "x"),
+        ("2", "A", dt.date(2024, 2, 5), "tradicional", 0, 30.0, "y"),
+        ("3", "B", dt.date(2094, 5, 20), "tradicional", 0, 5.0, "x"),
+        ("4", "C", None, "tradicional", 0, 5.0, "x"),
+    ]
+    return spark.createDataFrame(rows, FACT_SCHEMA)
+
+
+def test_a_far_date_adds_snapshots_but_few_spans(spark):
+    from orderlake.operators import snapshots
+
+    fact = _fact_of_a_far_date(spark)
+    spans = snapshots.snapshot_spans(fact)
+    assert spans.count() <= 7
+    months = 12 * 70 + 5
+    whole = snapshots.snapshot_rows(spans)
+    assert {r[0]: r[1] for r in whole.groupBy("customer_id").count().collect()} == {"A": months, "B": 1, "C": months}
+    gathered = snapshots.snapshot_rows(snapshots.gathered_by_date(spans))
+    assert whole.exceptAll(gathered).isEmpty() and gathered.exceptAll(whole).isEmpty()
+    sales = whole.filter("customer_id = 'A'").orderBy("snapshot_date").select("ventas_total_3m", "recencia_dias").limit(6)
+    assert [tuple(r) for r in sales.collect()] == [(10.0, 21), (40.0, 24), (40.0, 55), (30.0, 85), (0.0, 116), (0.0, 146)]
