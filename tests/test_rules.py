@@ -277,3 +277,16 @@ def test_a_far_date_adds_snapshots_but_few_spans(spark):
     assert whole.exceptAll(gathered).isEmpty() and gathered.exceptAll(whole).isEmpty()
     sales = whole.filter("customer_id = 'A'").orderBy("snapshot_date").select("ventas_total_3m", "recencia_dias").limit(6)
     assert [tuple(r) for r in sales.collect()] == [(10.0, 21), (40.0, 24), (40.0, 55), (30.0, 85), (0.0, 116), (0.0, 146)]
+
+
+def test_drift_compares_each_snapshot_with_the_one_before(spark):
+    from orderlake.operators import snapshots
+
+    drift = snapshots.feature_drift(snapshots.snapshot_spans(_fact_of_a_far_date(spark)))
+    assert "snapshot_date" in drift.columns and drift.count() == 2 * (12 * 70 + 5) + 1
+    first = drift.filter("customer_id = 'A'").orderBy("snapshot_date").limit(6)
+    rows = first.select("ventas_total_3m", "prev_ventas_total_3m", "orders_change", "sudden_drop").collect()
+    assert [tuple(r) for r in rows] == [
+        (10.0, None, None, False), (40.0, 10.0, 1, False), (40.0, 40.0, 0, False),
+        (30.0, 40.0, -1, False), (0.0, 30.0, -1, True), (0.0, 0.0, 0, False),
+    ]
