@@ -290,3 +290,20 @@ def test_drift_compares_each_snapshot_with_the_one_before(spark):
         (10.0, None, None, False), (40.0, 10.0, 1, False), (40.0, 40.0, 0, False),
         (30.0, 40.0, -1, False), (0.0, 30.0, -1, True), (0.0, 0.0, 0, False),
     ]
+
+
+def test_churn_stores_only_snapshots_it_learns_from(spark, monkeypatch):
+    from orderlake.operators import segments, snapshots
+
+    stored = []
+
+    def counted(df):
+        stored.append(df.count())
+        return df.localCheckpoint()
+
+    days = [dt.date(2094, 1, 5), dt.date(2094, 2, 5), dt.date(2094, 5, 20)]
+    late = [(str(10 + i), "B", d, "tradicional", 0, 5.0, "x") for i, d in enumerate(days)]
+    snaps = snapshots.feature_snapshots(_fact_of_a_far_date(spark).union(spark.createDataFrame(late, FACT_SCHEMA)))
+    monkeypatch.setattr(segments, "reliable_checkpoint", counted)
+    assert segments.churn_propensity(snaps).count() == 3
+    assert max(stored) <= 3 * segments.HISTORY_MONTHS
