@@ -18,7 +18,8 @@ from orderlake.functions.dates import in_trailing_window, window_start
 from orderlake.operators.features import TRADITIONAL, in_channel, reference_date
 from orderlake.sources.storage import reliable_checkpoint
 
-_CHUNK = 256  # customers scored side by side against the whole catalog
+_CHUNK = 256  # customers scored side by side
+_BLOCK = 1024  # products that they are scored against at a time
 
 
 def product_distribution_by_channel(fact: DataFrame, months: int = 3) -> DataFrame:
@@ -70,9 +71,10 @@ def _learn_tastes(
     """Main directions in which customers' products differ, and how far to trust each.
 
     Subspace iteration over all ``number`` customers. A round reads them once; each task
-    returns one sum for each product and direction, and these are added up before they
-    reach the driver. Purchases made at random differ too: a direction counts only by
-    what it exceeds the largest spread that chance gives so many customers.
+    returns one sum for each direction and product that its customers bought, and these
+    are added up before they reach the driver. Purchases made at random differ too: a
+    direction counts only by what it exceeds the largest spread that chance gives so
+    many customers.
     """
     size = min(size, len(catalog))
     names = [f"d{i}" for i in range(size)]
@@ -80,17 +82,23 @@ def _learn_tastes(
     for last in [False] * (rounds - 1) + [True]:
 
         def pull(batches: Iterator[pd.DataFrame], model: np.ndarray = model) -> Iterator[pd.DataFrame]:
-            total = np.zeros_like(model)
+            # The last row sums up all customers, whatever they bought.
+            total, seen = np.zeros((len(catalog) + 1, size)), np.zeros(len(catalog) + 1, bool)
+            seen[-1] = True
             for batch in batches:
                 bought = _Purchases(batch["products"], catalog)
                 tastes = bought.tastes(model, share)
+                items, place = np.unique(bought.items, return_inverse=True)
+                seen[items] = True
+                total[-1] += tastes.sum(axis=0)
                 for i, taste in enumerate(tastes.T):
-                    total[:, i] += np.bincount(bought.items, taste[bought.owner], len(catalog)) - share * taste.sum()
-            yield pd.DataFrame(total, columns=names).assign(item=np.arange(len(catalog)))
+                    total[items, i] += np.bincount(place, taste[bought.owner], len(items))
+            yield pd.DataFrame(total[seen], columns=names).assign(item=np.flatnonzero(seen))
 
         schema = ", ".join(f"{name} double" for name in names) + ", item long"
         sums = customers.select("products").mapInPandas(pull, schema).groupBy("item").agg(*(F.sum(n).alias(n) for n in names))
-        pulled = sums.toPandas().sort_values("item")[names].to_numpy() / number
+        sums = sums.toPandas().sort_values("item")[names].to_numpy()
+        pulled = (sums[:-1] - np.outer(share, sums[-1])) / number
         if not last:
             model = np.linalg.qr(pulled)[0]
     spread, turn = np.linalg.eigh(model.T @ pulled)
@@ -98,6 +106,48 @@ def _learn_tastes(
     return model @ turn, np.clip(1 - chance / np.maximum(spread, 1e-12), 0, 1)
 
 
+class _Suggestions:
+    """The best products that customers have not bought, found without scoring the whole catalog.
+
+    Products are scored in blocks, those that can reach the highest scores first. A
+    customer is done when no product of the later blocks can exceed its last suggestion.
+    """
+
+    def __init__(self, model: np.ndarray, share: np.ndarray, top: int):
+        self.model, self.share, self.top = model, share, top
+        reach = np.linalg.norm(model, axis=1)
+        self.order = np.argsort(-(share + reach), kind="stable")
+        self.place = np.argsort(self.order)
+        self.most_share = np.maximum.accumulate(share[self.order][::-1])[::-1]
+        self.most_reach = np.maximum.accumulate(reach[self.order][::-1])[::-1]
+
+    def best(self, bought: _Purchases, tastes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Products and scores of each customer, best first; a score of -inf stands for none."""
+        many, end = len(tastes), len(self.order)
+        items, scores = np.zeros((many, self.top), np.int64), np.full((many, self.top), -np.inf)
+        length, place = np.linalg.norm(tastes, axis=1), self.place[bought.items]
+        left = np.arange(many)
+        for start in range(0, end, _BLOCK):
+            block = self.order[start : start + _BLOCK]
+            new = self.share[block] + tastes[left] @ self.model[block].T
+            row = np.full(many, -1)
+            row[left] = np.arange(len(left))
+            known = (row[bought.owner] >= 0) & (place >= start) & (place < start + _BLOCK)
+            new[row[bought.owner[known]], place[known] - start] = -np.inf
+            both = np.hstack([scores[left], new])
+            which = np.hstack([items[left], np.broadcast_to(block, new.shape)])
+            first = np.lexsort((which, -both), axis=1)[:, : self.top]
+            scores[left], items[left] = np.take_along_axis(both, first, 1), np.take_along_axis(which, first, 1)
+            if start + _BLOCK >= end:
+                break
+            # The margin covers rounding.
+            most = self.most_share[start + _BLOCK] + length[left] * self.most_reach[start + _BLOCK] + 1e-9
+            left = left[scores[left, -1] <= most]
+            if not len(left):
+                break
+        return items, scores
+
+
 def product_recommendations(
     fact: DataFrame,
     as_of: str | dt.date,
@@ -133,21 +183,18 @@ def product_recommendations(
     model, trust = _learn_tastes(customers, catalog, share, number, directions, rounds)
 
     def suggest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        suggestions = _Suggestions(model, share, top)
         for batch in batches:
             for start in range(0, len(batch), _CHUNK):
                 part = batch.iloc[start : start + _CHUNK]
                 bought = _Purchases(part["products"], catalog)
-                scores = share + bought.tastes(model, share) * trust @ model.T
-                order = scores.copy()
-                order[bought.owner, bought.items] = -np.inf
-                best = np.argsort(-order, axis=1, kind="stable")[:, :top]
-                owner, rank = np.nonzero(np.take_along_axis(order, best, 1) > -np.inf)
-                item = best[owner, rank]
+                items, scores = suggestions.best(bought, bought.tastes(model, share) * trust)
+                owner, rank = np.nonzero(scores > -np.inf)
                 yield pd.DataFrame({
                     "customer_id": part["customer_id"].to_numpy()[owner],
                     "rank": rank + 1,
-                    "product_id": catalog.to_numpy()[item],
-                    "score": scores[owner, item],
+                    "product_id": catalog.to_numpy()[items[owner, rank]],
+                    "score": scores[owner, rank],
                 })
 
     active = customers.filter(F.col("last_order_date") > window_start(day, months))

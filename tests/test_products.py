@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from orderlake.operators import assortment, forecast
@@ -47,6 +49,34 @@ def test_suggestions_are_new_products_that_customers_go_on_to_buy(spark, sf001,
     assert (found["rank"] == found.groupby("customer_id").cumcount() + 1).all()
 
 
+def test_suggestions_are_the_best_of_a_large_catalog_without_scoring_all_of_it():
+    rng, number = np.random.default_rng(1), 20_000
+    scale = 1 / np.arange(1, number + 1)
+    model, share = rng.normal(size=(number, 3)) * scale[:, None], rng.permutation(scale) * 0.01
+    catalog = pd.Index([f"P{i:05}" for i in range(number)])
+    # The last customer has bought nearly everything.
+    products = pd.Series([catalog[[0, 5]].to_numpy(), catalog[:0].to_numpy(), catalog[:-4].to_numpy()])
+    bought, tastes = assortment._Purchases(products, catalog), rng.normal(size=(3, 3))
+    scores = share + tastes @ model.T
+    scores[bought.owner, bought.items] = -np.inf
+    expected = np.argsort(-scores, axis=1, kind="stable")[:, :10]
+
+    class Read:
+        rows = 0
+
+        def __getitem__(self, places):
+            self.rows += len(places)
+            return model[places]
+
+    found = assortment._Suggestions(model, share, 10)
+    items, best = found.best(bought, tastes)
+    assert (items[:2] == expected[:2]).all() and set(items[2, :4]) == set(range(number - 4, number))
+    assert np.allclose(best, np.take_along_axis(scores, expected, 1)) and (best[2, 4:] == -np.inf).all()
+    found.model = Read()
+    found.best(assortment._Purchases(products[:2], catalog), tastes[:2])
+    assert found.model.rows < number / 4
+
+
 def test_suggestions_follow_customers_of_similar_purchases(spark):
     kinds = {"tea": ["T1", "T2", "T3", "T4"], "ink": ["I1", "I2", "I3", "I4"]}
     rows = [
