@@ -37,7 +37,11 @@ DIMENSIONS = {"customers": "dim_customer", "products": "dim_product"}
 
 
 def _write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace the partitions that ``df`` has rows for, each written by few tasks."""
+    """Replace the partitions that ``df`` has rows for, each written by few tasks.
+
+    ``df`` may read these partitions: Spark puts the new files in their place only
+    after all of them are written.
+    """
     (
         df.hint("rebalance", partition_col)
         .write.mode("overwrite")
@@ -195,7 +199,7 @@ def merge_landed_orders(spark: SparkSession, warehouse: Warehouse) -> None:
     )
     months = [row[0] for row in fact.select(month).distinct().collect()]
     others = _matching(stored.filter(F.col(month).isin(months)), orders, "order_id", "left_anti")
-    replaced = reliable_checkpoint(fact.unionByName(others, allowMissingColumns=True))
+    replaced = fact.unionByName(others, allowMissingColumns=True)
 
     # What is added twice by a run that stops and is repeated does no harm in these two.
     unmatched = lines.filter("order_id IS NOT NULL").join(survivors.select("order_id"), "order_id", "left_anti")

@@ -233,6 +233,27 @@ def test_a_batch_leaves_the_files_of_other_months_alone(spark, wh):
     assert got == {("A", "2024-01-05"), ("B", "2024-03-07"), ("C", "2024-03-05"), (None, "2024-03-06"), ("D", "2024-02-08")}
 
 
+def test_a_merge_sets_aside_only_the_orders_that_it_brings(spark, wh, monkeypatch):
+    file = "orders_header_20240304_001.csv"
+    # Orders of one month, made up for the test.
+    many = [(f"O{i}", "C1", "2024-03-01", "tradicional", "0", "100", "119") for i in range(50)]
+    no_lines = _rows(spark, "orders_detail", LINES).limit(0)
+    incremental.merge_order_batch(spark, wh, _rows(spark, "orders_header", {file: many}), no_lines)
+    sizes = []
+
+    def counted(df, store=incremental.reliable_checkpoint):
+        kept = store(df)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(incremental, "reliable_checkpoint", counted)
+    late = {"orders_header_20240311_001.csv": [("O7", "C1", "2024-03-01", "tradicional", "0", "90", "107")]}
+    incremental.merge_order_batch(spark, wh, _rows(spark, "orders_header", late), no_lines)
+    amounts = {r.order_id: r.order_net_amount for r in medallion.read_fact(spark, wh).collect()}
+    assert amounts == {f"O{i}": 90.0 if i == 7 else 100.0 for i in range(50)}
+    assert max(sizes) == 1
+
+
 def test_a_repeated_micro_batch_lands_its_rows_once(spark, wh):
     path = wh.path("bronze", "orders_header")
     rows = land(_rows(spark, "orders_header", HEADERS), AT)
