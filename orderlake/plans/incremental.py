@@ -315,7 +315,5 @@ class SurvivorTable:
             rows = stored.join(F.broadcast(touched), on=BUCKET, how="left_semi").select(
                 *batch.columns
             ).unionByName(batch)
-        merged = cleaning.dedupe_feed(rows, self.feed)
-        merged = reliable_checkpoint(merged)
-        _write_partitions(merged, self.path, BUCKET)
+        _write_partitions(cleaning.dedupe_feed(rows, self.feed), self.path, BUCKET)
         return touched

@@ -307,7 +307,6 @@ def start_customer_running_features(
             )
         # Parts that cancel out stay, so that a bucket without others is replaced too.
         folded = _folded(deltas, _CUSTOMER_DAY).withColumn("_batch_id", F.lit(batch_id).cast("long"))
-        folded = reliable_checkpoint(folded)
         (
             folded.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -254,6 +254,18 @@ def test_a_merge_sets_aside_only_the_orders_that_it_brings(spark, wh, monkeypatc
     assert max(sizes) == 1
 
 
+def test_survivors_of_a_stream_replace_their_buckets_without_a_copy(spark, wh, monkeypatch):
+    def never(df):
+        raise AssertionError("the buckets were stored twice")
+
+    monkeypatch.setattr(incremental, "reliable_checkpoint", never)
+    table = incremental.SurvivorTable(wh, "orders_header", "survivors", "order_id", buckets=2)
+    for file, rows in sorted(HEADERS.items()):
+        table.merge(spark, land(_rows(spark, "orders_header", {file: rows}), AT))
+    amounts = {r.order_id: r.order_net_amount for r in table.read(spark).collect()}
+    assert amounts == {"O1": "0", "O2": "55", "O3": "70", "O4": "12"}
+
+
 def test_a_repeated_micro_batch_lands_its_rows_once(spark, wh):
     path = wh.path("bronze", "orders_header")
     rows = land(_rows(spark, "orders_header", HEADERS), AT)
