@@ -57,6 +57,14 @@ def _matching(rows: DataFrame, keys: DataFrame, column: str, how: str = "left_se
     return rows.join(wanted, F.col(column).eqNullSafe(F.col("_wanted")), how)
 
 
+def _in_files(rows: DataFrame, files: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of the export files listed (with ``left_anti``, of all others), without a shuffle of the rows.
+
+    The list has one name for each export file, so every task can hold it.
+    """
+    return _matching(rows, F.broadcast(files), "feed_file", how)
+
+
 def _of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Rows of the export files listed, read only from where such file names can be.
 
@@ -68,7 +76,7 @@ def _of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     ).first()
     if not unnamed:
         rows = rows.filter(F.col("feed_file").between(first or "", last or ""))
-    return _matching(rows, files, "feed_file")
+    return _in_files(rows, files)
 
 
 # Landing by file ----------------------------------------------------------
@@ -104,10 +112,10 @@ def land_new_files(
         return
     else:
         there = reliable_checkpoint(_of_files(stored.select("feed_file"), unfinished).distinct())
-        missing = _matching(_matching(arrived, unfinished, "feed_file"), there, "feed_file", "left_anti")
+        missing = _in_files(_in_files(arrived, unfinished), there, "left_anti")
         if not there.isEmpty():
             begun = with_feed_columns(_of_files(stored, there), FEEDS[feed])
-            new = _matching(arrived, there, "feed_file")
+            new = _in_files(arrived, there)
             both = new.unionByName(begun.limit(0), allowMissingColumns=True)
             begun = both.limit(0).unionByName(begun, allowMissingColumns=True)
             missing = missing.unionByName(both.exceptAll(begun), allowMissingColumns=True)

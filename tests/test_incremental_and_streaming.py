@@ -105,6 +105,26 @@ def test_landing_completes_a_file_that_a_stopped_run_left_half_written(spark, wh
     assert sorted(map(str, landed.select(h.columns).collect())) == sorted(map(str, h.collect()))
 
 
+def test_rows_of_new_files_are_landed_without_a_shuffle(spark, wh, monkeypatch):
+    plans = []
+
+    def landed(rows, at):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return land(rows, at)
+
+    monkeypatch.setattr(incremental, "land", landed)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As with feeds that are too large to be sent to every task.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for k in (0, 1):
+            incremental.land_new_files(spark, wh, "orders_header", _batch(spark, k)[0])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(plans) == 2 and not any("hashpartitioning" in plan for plan in plans)
+    assert wh.read(spark, medallion.BRONZE, "orders_header").count() == sum(map(len, HEADERS.values()))
+
+
 def test_merging_later_files_after_a_full_refresh_equals_one_full_refresh(spark, wh):
     raw = {"orders_header": _rows(spark, "orders_header", HEADERS), "orders_detail": _rows(spark, "orders_detail", LINES)}
     # Customer and product rows made up for the test.
