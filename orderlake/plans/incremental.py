@@ -19,7 +19,6 @@ A silver table whose replacement was cut short is built again from bronze.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +32,8 @@ from orderlake.sources.storage import Warehouse, reliable_checkpoint, run_instan
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
+# Up to so many keys are sent to every task instead of shuffling the rows that they pick.
+SHORT_LIST = 1_000_000
 DIMENSIONS = {"customers": "dim_customer", "products": "dim_product"}
 
 
@@ -57,6 +58,11 @@ def _matching(rows: DataFrame, keys: DataFrame, column: str, how: str = "left_se
     return rows.join(wanted, F.col(column).eqNullSafe(F.col("_wanted")), how)
 
 
+def _short(keys: DataFrame) -> DataFrame:
+    """Stored keys, sent to every task of a join if they are few; then the other side is not shuffled."""
+    return F.broadcast(keys) if keys.count() <= SHORT_LIST else keys
+
+
 def _in_files(rows: DataFrame, files: DataFrame, how: str = "left_semi") -> DataFrame:
     """Rows of the export files listed (with ``left_anti``, of all others), without a shuffle of the rows.
 
@@ -131,24 +137,44 @@ ORDER_INDEX = "order_index"
 WAITING_LINES = "waiting_lines"
 
 
-def _index_fact(spark: SparkSession, warehouse: Warehouse, stored: DataFrame) -> None:
-    """List the month of every stored order and the lines that wait for a header."""
+def _without_header(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Lines with an order id that is not among those of ``orders``.
+
+    Such lines are few as a rule. Their order ids are found first, so that only the
+    ids of the other lines are shuffled.
+    """
+    ids = lines.select("order_id").filter("order_id IS NOT NULL").distinct()
+    missing = reliable_checkpoint(ids.join(orders.select("order_id"), "order_id", "left_anti"))
+    return lines.join(_short(missing), "order_id", "left_semi")
+
+
+def _index_fact(spark: SparkSession, warehouse: Warehouse, stored: DataFrame, unmerged: DataFrame) -> None:
+    """List the month of every stored order and the merged lines that wait for a header.
+
+    The lines of ``unmerged`` files are left to the merge of these files.
+    """
     orders = stored.groupBy("order_id").agg(F.min(medallion.FIRST_MONTH).alias(medallion.FIRST_MONTH))
     warehouse.write(orders, medallion.SILVER, ORDER_INDEX)
-    lines = warehouse.read(spark, medallion.BRONZE, "orders_detail").filter(cleaning.line_is_valid())
-    waiting = lines.join(orders.select("order_id"), "order_id", "left_anti").filter("order_id IS NOT NULL")
+    lines = _in_files(warehouse.read(spark, medallion.BRONZE, "orders_detail"), unmerged, "left_anti")
+    indexed = warehouse.read(spark, medallion.SILVER, ORDER_INDEX)
+    waiting = _without_header(lines.filter(cleaning.line_is_valid()), indexed)
     warehouse.write(waiting, medallion.SILVER, WAITING_LINES)
     Journal(spark, warehouse).note(INDEXED, "fact_order_line")
 
 
-def _preferred(new: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The survivors among new and stored typed rows.
+def _survivors(new: DataFrame, stored: DataFrame, feed_name: str, types: dict[str, str]) -> DataFrame:
+    """The survivors, as text, among landed rows and the typed rows of the fact.
 
-    Of two copies from one export file the new one is right, as it was chosen
-    among all rows of that file.
+    Typed values are put back into text, which parses to the same values, so all
+    rows are compared in one step. Of two copies from one export file the landed one
+    is right, as the file is there in full.
     """
-    rows = new.withColumn("_stored", F.lit(1)).unionByName(stored.withColumn("_stored", F.lit(2)), allowMissingColumns=True)
-    return cleaning.dedupe(rows, key, [F.col("feed_file").desc_nulls_last(), F.col("_stored")]).drop("_stored")
+    feed = FEEDS[feed_name]
+    as_text = stored.withColumns({column: F.col(column).cast("string") for column in types})
+    rows = new.withColumn("_stored", F.lit(1)).unionByName(as_text.withColumn("_stored", F.lit(2)), allowMissingColumns=True)
+    content = [*feed.content_columns, *other_columns(new.columns, feed)]
+    latest, *text = cleaning.survivor_order(content)
+    return cleaning.dedupe(rows, feed.key, [latest, F.col("_stored"), *text]).drop("_stored")
 
 
 def merge_landed_orders(spark: SparkSession, warehouse: Warehouse) -> None:
@@ -175,7 +201,7 @@ def merge_landed_orders(spark: SparkSession, warehouse: Warehouse) -> None:
     if all(f.isEmpty() for f in files.values()):
         return
     if not journal.is_indexed("fact_order_line"):
-        _index_fact(spark, warehouse, stored)
+        _index_fact(spark, warehouse, stored, files["orders_detail"])
     month = medallion.FIRST_MONTH
     headers = _of_files(bronze["orders_header"], files["orders_header"]).filter(cleaning.header_is_valid())
     lines = _of_files(bronze["orders_detail"], files["orders_detail"]).filter(cleaning.line_is_valid())
@@ -184,7 +210,9 @@ def merge_landed_orders(spark: SparkSession, warehouse: Warehouse) -> None:
     known = reliable_checkpoint(_matching(index, orders, "order_id").groupBy("order_id").agg(F.min(month).alias(month)))
     # As literals, so that only these months are read; their number is bounded by the calendar.
     months = [row[0] for row in known.select(month).distinct().collect()]
-    old = _matching(stored.filter(F.col(month).isin(months)), orders, "order_id")
+    # The index has every stored order, so these are all that the new rows can meet in the fact.
+    known = _short(known)
+    old = _matching(stored.filter(F.col(month).isin(months)), known, "order_id")
 
     old_headers = old.select(*modeling.HEADER_COLUMNS, *(n for n in of_headers.values() if n in old.columns))
     old_headers = old_headers.dropDuplicates(["order_id"]).withColumnsRenamed({n: c for c, n in of_headers.items()})
@@ -194,10 +222,13 @@ def merge_landed_orders(spark: SparkSession, warehouse: Warehouse) -> None:
     )
     waiting = _matching(warehouse.read(spark, medallion.SILVER, WAITING_LINES), orders, "order_id")
     waiting = _matching(waiting, known, "order_id", "left_anti")
-    new_headers = cleaning.dedup_order_headers(headers)
-    new_lines = cleaning.dedup_order_lines(lines.unionByName(waiting, allowMissingColumns=True))
-    survivors = reliable_checkpoint(_preferred(new_headers, old_headers, ["order_id"]))
-    fact = modeling.fact_order_line(survivors, _preferred(new_lines, old_lines, ["order_id", "line_id"]))
+    new_lines = lines.unionByName(waiting, allowMissingColumns=True)
+    survivors = reliable_checkpoint(
+        cleaning.cast_order_headers(_survivors(headers, old_headers, "orders_header", cleaning.HEADER_TYPES))
+    )
+    fact = modeling.fact_order_line(
+        survivors, cleaning.cast_order_lines(_survivors(new_lines, old_lines, "orders_detail", cleaning.LINE_TYPES))
+    )
     first = known.select(F.col("order_id").alias("_known"), F.col(month).alias("_month"))
     fact = reliable_checkpoint(
         medallion.with_first_month(fact)
@@ -206,11 +237,11 @@ def merge_landed_orders(spark: SparkSession, warehouse: Warehouse) -> None:
         .drop("_known", "_month")
     )
     months = [row[0] for row in fact.select(month).distinct().collect()]
-    others = _matching(stored.filter(F.col(month).isin(months)), orders, "order_id", "left_anti")
+    others = _matching(stored.filter(F.col(month).isin(months)), known, "order_id", "left_anti")
     replaced = fact.unionByName(others, allowMissingColumns=True)
 
     # What is added twice by a run that stops and is repeated does no harm in these two.
-    unmatched = lines.filter("order_id IS NOT NULL").join(survivors.select("order_id"), "order_id", "left_anti")
+    unmatched = _without_header(lines, survivors)
     unmatched.write.mode("append").parquet(warehouse.path(medallion.SILVER, WAITING_LINES))
     added = _matching(fact.select("order_id", month).distinct(), known, "order_id", "left_anti")
     added.write.mode("append").parquet(warehouse.path(medallion.SILVER, ORDER_INDEX))

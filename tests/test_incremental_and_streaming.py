@@ -230,6 +230,34 @@ def test_a_merge_reads_neither_older_landed_files_nor_other_months(spark, wh, mo
     }
 
 
+@pytest.mark.parametrize("short_list", [0, 1000])
+def test_only_lines_without_a_header_wait(spark, wh, monkeypatch, short_list):
+    monkeypatch.setattr(incremental, "SHORT_LIST", short_list)
+
+    def rows(feed, drop, data):
+        return spark.createDataFrame([r + (f"{feed}_{drop}_001.csv",) for r in data], FEEDS[feed].schema)
+
+    def header(order, amount):
+        return (order, "C1", "2024-01-05", "tradicional", "0", amount, "12")
+
+    def line(order, amount):
+        return (order, "1", "P1", "te", "1", amount, "0", "0", amount, amount)
+
+    # Orders made up for the test: C never gets a header, and older copies of A come late.
+    incremental.merge_order_batch(
+        spark, wh, rows("orders_header", "20240212", [header("A", "12345678901.25")]),
+        rows("orders_detail", "20240212", [line("A", "1e-7"), line("C", "10")]),
+    )
+    incremental.merge_order_batch(
+        spark, wh, rows("orders_header", "20240205", [header("A", "5"), header("D", "7")]),
+        rows("orders_detail", "20240205", [line("A", "5"), line("D", "7"), line("E", "3")]),
+    )
+    waiting = wh.read(spark, medallion.SILVER, incremental.WAITING_LINES)
+    assert sorted(r.order_id for r in waiting.collect()) == ["C", "E"]
+    fact = medallion.read_fact(spark, wh).select("order_id", "order_net_amount", "line_net_amount")
+    assert sorted(map(tuple, fact.collect())) == [("A", 12345678901.25, 1e-7), ("D", 7.0, 7.0)]
+
+
 def test_a_batch_leaves_the_files_of_other_months_alone(spark, wh):
     def headers(rows, drop):
         return spark.createDataFrame(
